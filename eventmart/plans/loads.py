@@ -43,8 +43,8 @@ class LoadResult:
     load_id: int | None
     batches: list[int]
     facts: DataFrame  # LOAD_OUTPUT columns
-    new_users: DataFrame
-    new_actions: DataFrame
+    new_users: DataFrame  # dim_users rows added
+    new_actions: DataFrame  # dim_actions rows added
     held_back: DataFrame
     recorded_batches: DataFrame
     report: dict = field(default_factory=dict)
@@ -59,10 +59,15 @@ def load_marts(
     loaded_at: datetime,
     batches: list[int] | None = None,
     stop_after: str | None = None,
+    rows: DataFrame | None = None,
 ) -> LoadResult:
-    """Load pending staging rows of ``wh`` (optionally only ``batches``) into its marts."""
+    """Load pending staging rows of ``wh`` (optionally only ``batches``) into its marts.
+
+    ``rows`` replaces the pending rows (a rebuild loads every staged row); ``stop_after`` names a
+    mart after whose write the load stops, as a crash would.
+    """
     spark = wh.spark
-    pending_all = wh.unloaded_pending()
+    pending_all = wh.unloaded_pending() if rows is None else rows
     if batches is None:
         batches = sorted(int(r[0]) for r in pending_all.select("batch_id").distinct().collect())
     pending = pending_all.filter(F.col("batch_id").isin(batches)) if batches else pending_all.limit(0)
@@ -134,8 +139,8 @@ def load_marts(
         load_id=load_id,
         batches=batches,
         facts=facts,
-        new_users=written_users,
-        new_actions=written_actions,
+        new_users=new_users,
+        new_actions=new_actions,
         held_back=held_back,
         recorded_batches=wh.own_rows("loaded_batches", [load_id]),
         report=report,
