@@ -96,8 +96,9 @@ def parse_timestamp_text(text: Column) -> Column:
 
 def from_epoch_nanos(nanos: Column) -> Column:
     """Nanoseconds since the epoch to a timestamp, truncated (floored) to microseconds."""
-    micros = (nanos - F.pmod(nanos, F.lit(1000))) / F.lit(1000)
-    return F.timestamp_add("MICROSECOND", micros.cast("long"), F.lit(EPOCH).cast("timestamp_ntz"))
+    # Integral division: a double quotient would lose digits of 19-digit nanosecond values.
+    micros = F.call_function("div", nanos - F.pmod(nanos, F.lit(1000)), F.lit(1000))
+    return F.timestamp_add("MICROSECOND", micros, F.lit(EPOCH).cast("timestamp_ntz"))
 
 
 def in_range(ts: Column) -> Column:

@@ -25,7 +25,8 @@ from eventmart.functions import json_values as jv
 from eventmart.runtime import fence
 from eventmart.functions.timestamps import canonical_parts, normalize_timestamp
 
-EMPTY_STRINGS = F.array().cast("array<string>")
+def empty_strings() -> Column:
+    return F.array().cast("array<string>")
 
 
 def char_len_trimmed(c: Column) -> Column:
@@ -53,7 +54,7 @@ def too_long_any(user_id: Column, action_type: Column, device: Column, location:
 
 def unknown_keys_expr(rec: Column) -> Column:
     known = F.array(*[F.lit(k) for k in S.KNOWN_KEYS])
-    keys = F.coalesce(jv.object_keys(rec), EMPTY_STRINGS)
+    keys = F.coalesce(jv.object_keys(rec), empty_strings())
     return F.array_sort(F.array_distinct(F.filter(keys, lambda k: ~F.array_contains(known, k))))
 
 
@@ -129,7 +130,7 @@ def classify_records(df: DataFrame, rec_col: str = "rec") -> DataFrame:
         F.element_at(reasons, F.col("reject_code")).alias("error_reason"),
         # A reject lists the failing required fields only when that is why it was rejected.
         F.when(F.col("reject_code") == S.MISSING_FIELD, F.col("missing_required"))
-        .otherwise(EMPTY_STRINGS)
+        .otherwise(empty_strings())
         .alias("missing_fields"),
     )
     return fence(df.drop(*[c for c in df.columns if c.startswith("_")]))

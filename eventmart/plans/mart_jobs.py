@@ -45,21 +45,41 @@ def run_marts_load(spark: SparkSession, tables_dir: str, loaded_at: datetime = L
 # -- read-only steps -----------------------------------------------------------------------------
 
 
+FILTER_PENDING_SQL = "SELECT * FROM stg_logs WHERE is_processed = false"
+
+
 def filter_pending(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staging rows not yet loaded (flag false), all columns unchanged."""
     return _pending(spark, tables_dir)
 
 
+DISTINCT_USERS_SQL = """
+SELECT user_id, MIN(batch_id) AS first_batch_id FROM stg_logs WHERE is_processed = false GROUP BY user_id
+"""
+
+
 def distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct pending users with the first batch each appears in."""
     return star.distinct_members(_pending(spark, tables_dir), star.USERS)
 
 
+DISTINCT_ACTIONS_SQL = """
+SELECT action_type, MIN(batch_id) AS first_batch_id FROM stg_logs WHERE is_processed = false GROUP BY action_type
+"""
+
+
 def distinct_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct pending action types with the first batch each appears in."""
     return star.distinct_members(_pending(spark, tables_dir), star.ACTIONS)
 
 
+LOOKUP_USER_KEY_SQL = """
+SELECT s.user_id, u.user_key, s.timestamp, s.action_type, s.batch_id
+FROM stg_logs s JOIN (SELECT user_id, MIN(user_key) AS user_key FROM dim_users GROUP BY user_id) u USING (user_id)
+WHERE s.is_processed = false
+"""
+
+
 def lookup_user_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pending rows with the user key their user_id resolves to (smallest key of the user)."""
     members = star.resolve_members(_t(spark, tables_dir, "dim_users"), star.USERS)
@@ -68,6 +88,14 @@ def lookup_user_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+LOOKUP_ACTION_KEY_SQL = """
+SELECT s.user_id, s.action_type, a.action_key, s.timestamp, s.batch_id
+FROM stg_logs s JOIN (SELECT action_type, MIN(action_key) AS action_key FROM dim_actions GROUP BY action_type) a
+  USING (action_type)
+WHERE s.is_processed = false
+"""
+
+
 def lookup_action_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pending rows with the action key of their exact action type."""
     members = star.resolve_members(_t(spark, tables_dir, "dim_actions"), star.ACTIONS)
@@ -76,6 +104,15 @@ def lookup_action_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+PROJECT_FACT_SQL = """
+SELECT u.user_key, a.action_key, s.timestamp AS event_timestamp, s.device, s.location, s.batch_id
+FROM stg_logs s
+JOIN (SELECT user_id, MIN(user_key) AS user_key FROM dim_users GROUP BY user_id) u USING (user_id)
+JOIN (SELECT action_type, MIN(action_key) AS action_key FROM dim_actions GROUP BY action_type) a USING (action_type)
+WHERE s.is_processed = false
+"""
+
+
 def project_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows of pending rows whose user and action both exist; identical events kept apart."""
     users = star.resolve_members(_t(spark, tables_dir, "dim_users"), star.USERS)
@@ -84,11 +121,24 @@ def project_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.fact_rows(rows)
 
 
+DQ_NULL_FACT_KEYS_SQL = """
+SELECT COUNT(*) FILTER (WHERE event_timestamp IS NULL OR user_key IS NULL OR action_key IS NULL) AS null_fact_rows,
+       CASE WHEN COUNT(*) FILTER (WHERE event_timestamp IS NULL OR user_key IS NULL OR action_key IS NULL) > 0
+            THEN 'warn' ELSE 'pass' END AS status
+FROM fact_user_actions
+"""
+
+
 def dq_null_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows with a missing time or key over the whole fact table: a warning, never an error."""
     return Q.dq_null_fact_keys(_t(spark, tables_dir, "fact_user_actions"))
 
 
+READ_RECORDED_MARTS_SQL = """
+SELECT * FROM fact_user_actions WHERE batch_id IN (SELECT batch_id FROM loaded_batches)
+"""
+
+
 def read_recorded_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facts of batches whose load was recorded (each fact once, however often its batch was)."""
     recorded = _t(spark, tables_dir, "loaded_batches").select("batch_id").distinct()
@@ -101,16 +151,64 @@ def _marts(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {n: _t(spark, tables_dir, n) for n in ("stg_logs", "dim_users", "dim_actions", "fact_user_actions")}
 
 
+CHECK_NOT_NULL_SQL = """
+SELECT 'stg_logs' AS table_name, c AS column_name, n AS null_rows FROM (
+  SELECT UNNEST(['user_id', 'timestamp', 'action_type', 'load_ts', 'batch_id']) AS c,
+         UNNEST([COUNT(*) FILTER (WHERE user_id IS NULL), COUNT(*) FILTER (WHERE timestamp IS NULL),
+                 COUNT(*) FILTER (WHERE action_type IS NULL), COUNT(*) FILTER (WHERE load_ts IS NULL),
+                 COUNT(*) FILTER (WHERE batch_id IS NULL)]) AS n FROM stg_logs)
+UNION ALL
+SELECT 'dim_users', c, n FROM (
+  SELECT UNNEST(['user_key', 'user_id', 'batch_id']) AS c,
+         UNNEST([COUNT(*) FILTER (WHERE user_key IS NULL), COUNT(*) FILTER (WHERE user_id IS NULL),
+                 COUNT(*) FILTER (WHERE batch_id IS NULL)]) AS n FROM dim_users)
+UNION ALL
+SELECT 'dim_actions', c, n FROM (
+  SELECT UNNEST(['action_key', 'action_type', 'batch_id']) AS c,
+         UNNEST([COUNT(*) FILTER (WHERE action_key IS NULL), COUNT(*) FILTER (WHERE action_type IS NULL),
+                 COUNT(*) FILTER (WHERE batch_id IS NULL)]) AS n FROM dim_actions)
+UNION ALL
+SELECT 'fact_user_actions', c, n FROM (
+  SELECT UNNEST(['fact_key', 'user_key', 'action_key', 'event_timestamp', 'batch_id']) AS c,
+         UNNEST([COUNT(*) FILTER (WHERE fact_key IS NULL), COUNT(*) FILTER (WHERE user_key IS NULL),
+                 COUNT(*) FILTER (WHERE action_key IS NULL), COUNT(*) FILTER (WHERE event_timestamp IS NULL),
+                 COUNT(*) FILTER (WHERE batch_id IS NULL)]) AS n FROM fact_user_actions)
+"""
+
+
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL counts of every required column, per table and column."""
     return Q.check_not_null(_marts(spark, tables_dir))
 
 
+CHECK_UNIQUE_SQL = """
+SELECT 'dim_users' AS table_name, 'user_key' AS column_name, CAST(user_key AS VARCHAR) AS value, COUNT(*) AS n_rows
+FROM dim_users WHERE user_key IS NOT NULL GROUP BY user_key HAVING COUNT(*) > 1
+UNION ALL SELECT 'dim_users', 'user_id', user_id, COUNT(*) FROM dim_users
+WHERE user_id IS NOT NULL GROUP BY user_id HAVING COUNT(*) > 1
+UNION ALL SELECT 'dim_actions', 'action_key', CAST(action_key AS VARCHAR), COUNT(*) FROM dim_actions
+WHERE action_key IS NOT NULL GROUP BY action_key HAVING COUNT(*) > 1
+UNION ALL SELECT 'dim_actions', 'action_type', action_type, COUNT(*) FROM dim_actions
+WHERE action_type IS NOT NULL GROUP BY action_type HAVING COUNT(*) > 1
+UNION ALL SELECT 'fact_user_actions', 'fact_key', CAST(fact_key AS VARCHAR), COUNT(*) FROM fact_user_actions
+WHERE fact_key IS NOT NULL GROUP BY fact_key HAVING COUNT(*) > 1
+"""
+
+
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key values occurring more than once in the dimensions and the fact table."""
     return Q.check_unique(_marts(spark, tables_dir))
 
 
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT DISTINCT fact_key, 'user_key' AS column_name, user_key AS missing_key FROM fact_user_actions
+WHERE user_key IS NOT NULL AND user_key NOT IN (SELECT user_key FROM dim_users WHERE user_key IS NOT NULL)
+UNION
+SELECT DISTINCT fact_key, 'action_key', action_key FROM fact_user_actions
+WHERE action_key IS NOT NULL AND action_key NOT IN (SELECT action_key FROM dim_actions WHERE action_key IS NOT NULL)
+"""
+
+
 def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facts pointing at a user or action member that does not exist."""
     m = _marts(spark, tables_dir)

@@ -106,6 +106,17 @@ def conform_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+CHECK_LENGTHS_SQL = """
+WITH cells AS (
+  SELECT 'user_id' AS column_name, user_id AS value, 50 AS lim FROM stg_logs
+  UNION ALL SELECT 'action_type', action_type, 50 FROM stg_logs
+  UNION ALL SELECT 'device', device, 100 FROM stg_logs
+  UNION ALL SELECT 'location', location, 100 FROM stg_logs)
+SELECT column_name, value, CAST(length(rtrim(value, ' ')) AS INTEGER) AS char_length, COUNT(*) AS n_rows
+FROM cells WHERE value IS NOT NULL AND length(rtrim(value, ' ')) > lim GROUP BY column_name, value
+"""
+
+
 def check_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged values too long for the marts."""
     return Q.check_lengths(read_table(spark, tables_dir, "stg_logs"))
@@ -141,6 +152,15 @@ def unknown_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+DUPLICATE_DELIVERIES_SQL = """
+WITH f AS (SELECT * FROM log_files WHERE trim(content, ' \t\r\n') <> '' AND content <> '[]'
+           AND NOT regexp_full_match(content, '\\s*\\[\\s*\\]\\s*'))
+SELECT arg_min(file_id, (arrived_at, file_id)) AS first_file_id, list_sort(list(file_id)) AS file_ids,
+       COUNT(*) AS n_deliveries, COUNT(DISTINCT file_path) AS n_paths
+FROM f GROUP BY content HAVING COUNT(*) > 1
+"""
+
+
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliveries whose content repeats another byte for byte.
 
