@@ -39,18 +39,32 @@ def kind(t: Column) -> Column:
     )
 
 
+def kind_from_text(t: Column) -> Column:
+    """The kind of a valid JSON text from its first character (``t`` trimmed of blanks)."""
+    first = F.substring(t, 1, 1)
+    return (
+        F.when(first == "{", F.lit(OBJECT))
+        .when(first == "[", F.lit(ARRAY))
+        .when(first == '"', F.lit(STRING))
+        .when(first.isin("t", "f"), F.lit(BOOLEAN))
+        .when(first == "n", F.lit(NULL))
+        .otherwise(F.lit(NUMBER))
+    )
+
+
 def with_parsed(df: DataFrame, text_col: str, out: str) -> DataFrame:
-    """Add ``out`` (the parsed variant) and ``out + '_t'`` (its type name) for JSON text.
+    """Add ``out`` (the parsed variant) and ``out + '_kind'`` (its JSON kind) for JSON text.
 
     Both are NULL unless the whole text is one JSON value: ``try_parse_json`` stops after the
     first complete value, so text that continues after it is caught from the last non-blank
-    character (or the full token, for numbers and literals).
+    character (or the full token, for numbers and literals).  The kind comes from the first
+    character, which is much cheaper than typing the whole parsed record.
     """
-    tmp_v, tmp_t = f"__{out}_v", f"__{out}_t"
+    tmp_v = f"__{out}_v"
     df = df.withColumn(tmp_v, F.call_function("try_parse_json", F.col(text_col)))
-    df = df.withColumn(tmp_t, type_name(F.col(tmp_v)))
-    t = F.trim(F.col(text_col), F.lit(_JSON_WS))
-    k = kind(F.col(tmp_t))
+    df = df.withColumn("__text", F.trim(F.col(text_col), F.lit(_JSON_WS)))
+    t = F.col("__text")
+    k = F.when(F.col(tmp_v).isNotNull(), kind_from_text(t))
     complete = (
         F.when(k == OBJECT, t.endswith("}"))
         .when(k == ARRAY, t.endswith("]"))
@@ -60,11 +74,11 @@ def with_parsed(df: DataFrame, text_col: str, out: str) -> DataFrame:
         .when(k == NULL, t == "null")
         .otherwise(F.lit(False))
     )
-    df = df.withColumn("__complete", complete)
+    df = df.withColumn("__kind", k).withColumn("__complete", complete)
     df = df.withColumn(out, F.when(F.col("__complete"), F.col(tmp_v))).withColumn(
-        f"{out}_t", F.when(F.col("__complete"), F.col(tmp_t))
+        f"{out}_kind", F.when(F.col("__complete"), F.col("__kind"))
     )
-    return df.drop(tmp_v, tmp_t, "__complete")
+    return df.drop(tmp_v, "__text", "__kind", "__complete")
 
 
 def field(v: Column, name: str) -> Column:

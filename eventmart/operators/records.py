@@ -62,19 +62,20 @@ _FIELDS = ["uid", "act", "ts", "dev", "loc"]
 
 
 def classify_records(df: DataFrame, rec_col: str = "rec") -> DataFrame:
-    """Add the classification columns for the parsed record in ``rec_col`` (type name in
-    ``rec_col + '_t'``).
+    """Add the classification columns for the parsed record in ``rec_col`` (its JSON kind in
+    ``rec_col + '_kind'``).
 
     Added: ``rec_kind``, ``user_id``, ``action_type``, ``device``, ``location`` (text, as delivered),
     ``raw_timestamp``, ``timestamp_kind``, ``timestamp`` (parsed), ``missing_required`` (falsy required fields),
     ``missing_fields`` (the same, for missing_field rejects only), ``type_error``, ``unknown_keys``,
     ``md_ok``, ``reject_code`` (NULL for a record that stages) and ``error_reason``.
     """
-    rec, rec_t = F.col(rec_col), F.col(f"{rec_col}_t")
+    rec = F.col(rec_col)
+    if rec_col != "rec":
+        df = df.withColumnRenamed(f"{rec_col}_kind", "rec_kind")
     # 1. Pull each value out once.
     df = df.select(
         "*",
-        jv.kind(rec_t).alias("rec_kind"),
         jv.field(rec, "user_id").alias("_uid"),
         jv.field(rec, "action_type").alias("_act"),
         jv.field(rec, "timestamp").alias("_ts"),

@@ -53,8 +53,8 @@ def scan_json_array(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.select(
         "file_id",
         F.col("record_pos").cast("int"),
-        jv.kind(F.col("rec_t")).alias("element_type"),
-        F.when(jv.kind(F.col("rec_t")) == jv.OBJECT, F.size(jv.object_keys(F.col("rec")))).cast("int").alias("n_keys"),
+        F.col("rec_kind").alias("element_type"),
+        F.when(F.col("rec_kind") == jv.OBJECT, F.size(jv.object_keys(F.col("rec")))).cast("int").alias("n_keys"),
     )
 
 

@@ -100,3 +100,16 @@ def fence(df: DataFrame) -> DataFrame:
     output is never pushed below the generator, so this keeps each record parsed once.
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    Per-row work such as JSON parsing is CPU-bound; a small input stored as one row group would
+    otherwise run on one or two cores.  Large inputs arrive in many splits and pass through
+    unchanged, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

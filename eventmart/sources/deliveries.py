@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.functions import json_values as jv
-from eventmart.runtime import fence
+from eventmart.runtime import fence, spread
 
 EMPTY, MALFORMED, RECORDS = "empty", "malformed_file", "records"
 
@@ -29,14 +29,14 @@ def is_blank(text_col) -> F.Column:
 
 def parse_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
     """Non-blank lines of a JSON Lines input, each with its parsed record in ``rec``
-    and its type name in ``rec_t`` (both NULL when the line is not exactly one JSON value)."""
-    return jv.with_parsed(lines.filter(~is_blank(F.col(text_col))), text_col, "rec")
+    and its JSON kind in ``rec_kind`` (both NULL when the line is not exactly one JSON value)."""
+    return jv.with_parsed(spread(lines).filter(~is_blank(F.col(text_col))), text_col, "rec")
 
 
 def file_status(files: DataFrame) -> DataFrame:
     """Per delivery: ``file_status`` (records, empty or malformed_file), ``n_elements`` (array
     length; NULL for a malformed delivery) and ``elements``, the parsed array of variants."""
-    parsed = jv.with_parsed(files.withColumn("_blank", is_blank(F.col("content"))), "content", "_doc")
+    parsed = jv.with_parsed(spread(files).withColumn("_blank", is_blank(F.col("content"))), "content", "_doc")
     parsed = parsed.withColumn("elements", F.when(~F.col("_blank"), jv.as_array(F.col("_doc"))))
     elements = F.col("elements")
     blank = F.col("_blank")
@@ -52,9 +52,9 @@ def file_status(files: DataFrame) -> DataFrame:
 
 def explode_records(files_with_status: DataFrame, keep: list[str]) -> DataFrame:
     """One row per array element: the ``keep`` columns, ``record_pos`` (0-based), ``rec`` and its
-    type name ``rec_t``."""
+    JSON kind ``rec_kind``."""
     exploded = files_with_status.select(*keep, F.posexplode("elements").alias("record_pos", "rec"))
-    return exploded.withColumn("rec_t", jv.type_name(F.col("rec")))
+    return exploded.withColumn("rec_kind", jv.kind(jv.type_name(F.col("rec"))))
 
 
 def read_inbox_lines(spark: SparkSession, path: str) -> DataFrame:

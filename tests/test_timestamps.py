@@ -47,7 +47,7 @@ def test_formats(spark, zone):
     try:
         df = spark.createDataFrame([(i, c) for i, (c, _) in enumerate(CASES)], "i int, text string")
         df = jv.with_parsed(df, "text", "v")
-        got = dict(df.select("i", normalize_timestamp(F.col("v"), F.col("v_t")).alias("ts")).collect())
+        got = dict(df.select("i", normalize_timestamp(F.col("v"), jv.type_name(F.col("v"))).alias("ts")).collect())
         for i, (text, want) in enumerate(CASES):
             assert got[i] == want, f"{text}: {got[i]} != {want}"
     finally:
