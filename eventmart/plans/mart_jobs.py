@@ -19,6 +19,7 @@ from eventmart.plans.loads import LOAD_OUTPUT, LoadResult, StopAfter, load_marts
 from eventmart.plans.staging import stage_files
 from eventmart.plans.warehouse import Warehouse
 from eventmart.runtime import scratch_dir
+from eventmart.sources import jdbc
 from eventmart.sources.tables import read_table
 
 # The time a load records, unless told otherwise.
@@ -326,3 +327,17 @@ def daily_load(wh: Warehouse, deliveries: DataFrame, run_ts: datetime) -> LoadRe
     if ids:
         stage_files(wh, fresh, wh.max_batch_id() + 1, run_ts, deliveries=ids)
     return run_load(wh, run_ts)
+
+
+def jdbc_table_io(spark: SparkSession, tables_dir: str, url: str | None = None) -> DataFrame:
+    """Append the user dimension to a relational table and read it back unchanged.
+
+    Without ``url`` the table lives in an in-memory Derby database inside this JVM, which only a
+    local session can share between its tasks; on a cluster pass the URL of a real database.
+    """
+    import uuid
+
+    dim = read_table(spark, tables_dir, "dim_users")
+    table = f"DIM_USERS_{uuid.uuid4().hex[:8].upper()}"
+    url = url or jdbc.derby_memory_url("eventmart")
+    return jdbc.round_trip(dim, url, table, "user_key", "user_key BIGINT, user_id STRING, batch_id BIGINT")

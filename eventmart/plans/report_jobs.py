@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventmart.operators import activity as A
 from eventmart.operators import audit as U
+from eventmart.operators import models as M
 from eventmart.operators import sessions as SE
 from eventmart.operators.sketches import heavy_hitters
 from eventmart.runtime import sized_broadcast
@@ -363,3 +364,32 @@ FROM fact_user_actions GROUP BY ALL HAVING COUNT(*) > 1
 def duplicate_fact_groups(spark: SparkSession, d: str) -> DataFrame:
     """Facts repeating an identical event, with all their keys."""
     return U.duplicate_fact_groups(_t(spark, d, "fact_user_actions"))
+
+
+# -- models ------------------------------------------------------------------------------------------
+
+
+def user_segments_kmeans(spark: SparkSession, d: str) -> DataFrame:
+    """Users with at least five valid facts in five segments by the mix of actions they perform."""
+    actions = M.action_types(_t(spark, d, "dim_actions"))
+    mix = M.action_mix(_valid(spark, d, True), actions)
+    return M.kmeans_segments(mix, k=5)
+
+
+def purchase_propensity_model(spark: SparkSession, d: str) -> DataFrame:
+    """Train on every weekly cutoff but the last, score each user at the last one.
+
+    Output per user active in the four weeks before the last cutoff: ``score`` (probability of a
+    purchase in the following week), ``label`` (whether one happened, for held-out evaluation),
+    and the cutoff.
+    """
+    valid = _valid(spark, d, True)
+    actions = M.action_types(_t(spark, d, "dim_actions"))
+    span = valid.agg(F.min("event_date"), F.max("event_date")).first()
+    cutoffs = M.weekly_cutoffs(span[0], span[1])
+    if len(cutoffs) < 2:
+        return spark.createDataFrame([], "user_id string, cutoff date, label double, score double")
+    rows = M.weekly_features(valid, actions, cutoffs)
+    train = rows.filter(F.col("cutoff") < F.lit(cutoffs[-1]))
+    model = M.train_propensity(train, actions)
+    return M.score(model, rows.filter(F.col("cutoff") == F.lit(cutoffs[-1])))
