@@ -4,9 +4,9 @@ Raw records are parsed once with ``try_parse_json`` and every later rule reads t
 keeps the JSON type of each value, which a string schema would lose (``0`` and ``"0"`` must be told
 apart), and a bad value in one record cannot spoil its neighbours.
 
-Most helpers take a value ``v`` together with its type name ``t`` (``schema_of_variant(v)``), which
-callers compute once in its own column: the rules test the type many times, and computing it once
-keeps the parse and type walk to one pass per value.
+Most helpers take a value ``v`` together with its type name, kind and string form, which callers
+compute once each in their own columns: the rules test them many times, and separate columns keep
+both the work per record and the size of the generated plan small.
 """
 
 from __future__ import annotations
@@ -61,10 +61,14 @@ def with_parsed(df: DataFrame, text_col: str, out: str) -> DataFrame:
     character, which is much cheaper than typing the whole parsed record.
     """
     tmp_v = f"__{out}_v"
-    df = df.withColumn(tmp_v, F.call_function("try_parse_json", F.col(text_col)))
-    df = df.withColumn("__text", F.trim(F.col(text_col), F.lit(_JSON_WS)))
+    df = df.select(
+        "*",
+        F.call_function("try_parse_json", F.col(text_col)).alias(tmp_v),
+        F.trim(F.col(text_col), F.lit(_JSON_WS)).alias("__text"),
+    )
     t = F.col("__text")
-    k = F.when(F.col(tmp_v).isNotNull(), kind_from_text(t))
+    df = df.select("*", F.when(F.col(tmp_v).isNotNull(), kind_from_text(t)).alias("__kind"))
+    k = F.col("__kind")
     complete = (
         F.when(k == OBJECT, t.endswith("}"))
         .when(k == ARRAY, t.endswith("]"))
@@ -74,11 +78,10 @@ def with_parsed(df: DataFrame, text_col: str, out: str) -> DataFrame:
         .when(k == NULL, t == "null")
         .otherwise(F.lit(False))
     )
-    df = df.withColumn("__kind", k).withColumn("__complete", complete)
-    df = df.withColumn(out, F.when(F.col("__complete"), F.col(tmp_v))).withColumn(
-        f"{out}_kind", F.when(F.col("__complete"), F.col("__kind"))
+    keep = [c for c in df.columns if c not in (tmp_v, "__text", "__kind")]
+    return df.select(
+        *keep, F.when(complete, F.col(tmp_v)).alias(out), F.when(complete, k).alias(f"{out}_kind")
     )
-    return df.drop(tmp_v, "__text", "__kind", "__complete")
 
 
 def field(v: Column, name: str) -> Column:
@@ -99,16 +102,17 @@ def get(v: Column, type_name_: str) -> Column:
     return F.call_function("try_variant_get", v, F.lit("$"), F.lit(type_name_))
 
 
-def is_truthy(v: Column, t: Column) -> Column:
+def is_truthy(v: Column, t: Column, k: Column, text: Column) -> Column:
     """Python truthiness of a JSON value; never NULL (an absent value is falsy).
 
-    Falsy: absent, null, "", any zero number, false, [] and {}.  The strings "0" and " " are truthy.
+    ``t``, ``k`` and ``text`` are the value's type name, kind and string form, each computed once
+    by the caller.  Falsy: absent, null, "", any zero number, false, [] and {}; the strings "0"
+    and " " are truthy.
     """
-    k = kind(t)
     truthy = (
-        F.when(k == STRING, get(v, "string") != "")
+        F.when(k == STRING, text != "")
         .when(k == NUMBER, get(v, "double") != 0)
-        .when(k == BOOLEAN, get(v, "boolean"))
+        .when(k == BOOLEAN, text == "true")
         .when(k == ARRAY, F.call_function("to_json", v) != "[]")
         .when(k == OBJECT, t != "OBJECT<>")
         .otherwise(F.lit(False))
@@ -116,15 +120,15 @@ def is_truthy(v: Column, t: Column) -> Column:
     return F.coalesce(truthy, F.lit(False))
 
 
-def is_container(t: Column) -> Column:
-    """True when the value holds an object or an array; never NULL."""
-    return F.coalesce(t.startswith("OBJECT") | t.startswith("ARRAY"), F.lit(False))
+def is_container(k: Column) -> Column:
+    """True when the value (of kind ``k``) is an object or an array; never NULL."""
+    return F.coalesce(k.isin(OBJECT, ARRAY), F.lit(False))
 
 
-def as_text(v: Column, t: Column) -> Column:
+def as_text(k: Column, text: Column) -> Column:
     """A scalar JSON value as text: strings unchanged, numbers in JSON notation, booleans as
-    ``true``/``false``.  NULL for absent, null, objects and arrays."""
-    return F.when(kind(t).isin(STRING, NUMBER, BOOLEAN), get(v, "string"))
+    ``true``/``false``; NULL for absent, null, objects and arrays.  ``text`` is ``get(v, "string")``."""
+    return F.when(k.isin(STRING, NUMBER, BOOLEAN), text)
 
 
 def to_json_text(v: Column) -> Column:

@@ -83,10 +83,15 @@ def classify_records(df: DataFrame, rec_col: str = "rec") -> DataFrame:
         unknown_keys_expr(rec).alias("unknown_keys"),
     )
     df = df.select("*", jv.field(F.col("_md"), "device").alias("_dev"), jv.field(F.col("_md"), "location").alias("_loc"))
-    # 2. Type each value once.
+    # 2. Type each value once, then derive its kind and string form once.
     df = df.select("*", jv.type_name(F.col("_md")).alias("_md_t"), *[jv.type_name(F.col(f"_{f}")).alias(f"_{f}_t") for f in _FIELDS])
-    v = {f: (F.col(f"_{f}"), F.col(f"_{f}_t")) for f in _FIELDS}
-    md_kind = jv.kind(F.col("_md_t"))
+    df = df.select(
+        "*",
+        jv.kind(F.col("_md_t")).alias("_md_k"),
+        *[jv.kind(F.col(f"_{f}_t")).alias(f"_{f}_k") for f in _FIELDS],
+        *[jv.get(F.col(f"_{f}"), "string").alias(f"_{f}_s") for f in _FIELDS],
+    )
+    v = {f: (F.col(f"_{f}"), F.col(f"_{f}_t"), F.col(f"_{f}_k"), F.col(f"_{f}_s")) for f in _FIELDS}
     flags = [
         F.when(~jv.is_truthy(*v[key]), F.lit(name))
         for key, name in zip(["uid", "act", "ts"], S.REQUIRED_FIELDS)
@@ -94,24 +99,24 @@ def classify_records(df: DataFrame, rec_col: str = "rec") -> DataFrame:
     # 3. Derive the record's columns.
     df = df.select(
         "*",
-        (F.col("_md").isNull() | md_kind.isin(jv.OBJECT, jv.NULL)).alias("md_ok"),
-        jv.as_text(*v["uid"]).alias("user_id"),
-        jv.as_text(*v["act"]).alias("action_type"),
-        jv.as_text(*v["dev"]).alias("device"),
-        jv.as_text(*v["loc"]).alias("location"),
-        jv.as_text(*v["ts"]).alias("raw_timestamp"),
-        jv.kind(v["ts"][1]).alias("timestamp_kind"),
+        (F.col("_md").isNull() | F.col("_md_k").isin(jv.OBJECT, jv.NULL)).alias("md_ok"),
+        jv.as_text(v["uid"][2], v["uid"][3]).alias("user_id"),
+        jv.as_text(v["act"][2], v["act"][3]).alias("action_type"),
+        jv.as_text(v["dev"][2], v["dev"][3]).alias("device"),
+        jv.as_text(v["loc"][2], v["loc"][3]).alias("location"),
+        jv.as_text(v["ts"][2], v["ts"][3]).alias("raw_timestamp"),
+        F.col("_ts_k").alias("timestamp_kind"),
         F.filter(F.array(*flags), lambda x: x.isNotNull()).alias("missing_required"),
         (
-            jv.is_container(v["uid"][1])
-            | jv.is_container(v["act"][1])
-            | jv.is_container(v["dev"][1])
-            | jv.is_container(v["loc"][1])
+            jv.is_container(v["uid"][2])
+            | jv.is_container(v["act"][2])
+            | jv.is_container(v["dev"][2])
+            | jv.is_container(v["loc"][2])
         ).alias("type_error"),
     )
     # Timestamp parsing gets a projection of its own to keep each generated method small.
-    df = df.withColumn("_ts_parts", F.when(jv.kind(v["ts"][1]) == jv.STRING, canonical_parts(jv.get(*[v["ts"][0]], "string"))))
-    df = df.withColumn("timestamp", normalize_timestamp(v["ts"][0], v["ts"][1], F.col("_ts_parts")))
+    df = df.withColumn("_ts_parts", F.when(F.col("_ts_k") == jv.STRING, canonical_parts(F.col("_ts_s"))))
+    df = df.withColumn("timestamp", normalize_timestamp(F.col("_ts"), F.col("_ts_t"), F.col("_ts_parts")))
     is_obj = F.coalesce(F.col("rec_kind") == jv.OBJECT, F.lit(False))
     code = (
         F.when(~is_obj | ~F.col("md_ok"), F.lit(S.MALFORMED_RECORD))
