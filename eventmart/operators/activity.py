@@ -79,21 +79,16 @@ def hourly_action_counts(valid: DataFrame) -> DataFrame:
 
 
 def user_summary(valid: DataFrame) -> DataFrame:
-    base = valid.groupBy("user_id").agg(
+    """Per user, in one aggregation: the favourite action is the statistical mode (ties to the
+    smallest action type), which keeps one counter per action type per group."""
+    return valid.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("event_date").alias("active_days"),
         F.min("event_timestamp").alias("first_event"),
         F.max("event_timestamp").alias("last_event"),
+        F.mode("action_type", deterministic=True).alias("top_action"),
         F.count_distinct("device").alias("devices"),
     )
-    per_action = valid.groupBy("user_id", "action_type").agg(F.count(F.lit(1)).alias("n"))
-    # Most events first, then the smallest action type: min over (-n, action_type).
-    top = per_action.groupBy("user_id").agg(
-        F.min(F.struct((-F.col("n")).alias("neg"), F.col("action_type"))).getField("action_type").alias("top_action")
-    )
-    return base.join(top, "user_id").select(
-        "user_id", "events", "active_days", "first_event", "last_event", "top_action", "devices"
-    )
 
 
 def new_vs_returning_daily(valid: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from eventmart.operators import audit as U
 from eventmart.operators import models as M
 from eventmart.operators import sessions as SE
 from eventmart.operators.sketches import heavy_hitters
-from eventmart.runtime import sized_broadcast
+from eventmart.runtime import reliable_checkpoint, sized_broadcast
 from eventmart.sources.tables import read_table
 
 
@@ -194,7 +194,10 @@ GROUP BY fv.event_date
 
 def view_click_purchase_funnel(spark: SparkSession, d: str) -> DataFrame:
     """Per date: viewers, then clickers after their first view, then buyers after that click."""
-    return A.view_click_purchase_funnel(_valid(spark, d, True))
+    events = _valid(spark, d, True).filter(F.col("action_type").isin("view", "click", "purchase"))
+    # The funnel steps read these events three times: materialize the narrow set once.
+    events = reliable_checkpoint(events.select("user_id", "event_date", "action_type", "event_timestamp"))
+    return A.view_click_purchase_funnel(events)
 
 
 # -- order per user ----------------------------------------------------------------------------------
@@ -210,7 +213,8 @@ FROM g GROUP BY user_id HAVING COUNT(gap) >= 1
 
 def inter_event_gaps(spark: SparkSession, d: str) -> DataFrame:
     """Per user with two or more events: the gaps between consecutive events."""
-    v = SE.with_previous_time(_valid(spark, d).select("user_id", "event_timestamp"), "user_id", "event_timestamp")
+    events = reliable_checkpoint(_valid(spark, d).select("user_id", "event_timestamp"))
+    v = SE.with_previous_time(events, "user_id", "event_timestamp")
     gaps = v.filter(F.col("prev_ts").isNotNull()).withColumn(
         "gap", SE.seconds_between(F.col("prev_ts"), F.col("event_timestamp"))
     )
@@ -235,7 +239,8 @@ SELECT fact_key, user_id, CAST(session_no AS INTEGER) AS session_no, session_sta
 
 
 def _sessionized(spark: SparkSession, d: str) -> DataFrame:
-    v = _valid(spark, d).select("fact_key", "user_id", "action_key", "event_timestamp")
+    # The ordering passes read the events more than once: materialize the narrow set once.
+    v = reliable_checkpoint(_valid(spark, d).select("fact_key", "user_id", "action_key", "event_timestamp"))
     return SE.sessionize(v, "user_id", "event_timestamp")
 
 
