@@ -26,7 +26,7 @@ from eventmart.operators import quality as Q
 from eventmart.operators import star
 from eventmart.operators.keys import max_key
 from eventmart.plans.warehouse import Warehouse
-from eventmart.runtime import lit_ntz, reliable_checkpoint
+from eventmart.runtime import lit_ntz, reliable_checkpoint, sized_broadcast
 
 LOAD_OUTPUT = [
     "fact_key", "user_key", "action_key", "user_id", "action_type", "event_timestamp", "device", "location",
@@ -83,12 +83,15 @@ def load_marts(
         star.new_members(loadable, dim_actions, star.ACTIONS), dim_actions, star.ACTIONS, starts["action_key"]
     )
 
-    users = star.resolve_members(dim_users.select("user_key", "user_id").unionByName(new_users.select("user_key", "user_id")), star.USERS)
-    actions = star.resolve_members(
-        dim_actions.select("action_key", "action_type").unionByName(new_actions.select("action_key", "action_type")),
-        star.ACTIONS,
-    )
-    resolved = star.lookup_key(star.lookup_key(loadable, users, star.USERS), actions, star.ACTIONS)
+    # Keys of the members this load uses: one row per distinct pending user (or action), so the
+    # pending rows join a table that is usually small enough to broadcast (its size is checked),
+    # instead of shuffling them against the whole user dimension with its busy keys.
+    resolved = loadable
+    for spec, dim, new in ((star.USERS, dim_users, new_users), (star.ACTIONS, dim_actions, new_actions)):
+        members = dim.select(spec.key, spec.business).unionByName(new.select(spec.key, spec.business))
+        used = loadable.select(spec.business).distinct()
+        keys = reliable_checkpoint(star.resolve_members(members.join(used, spec.business, "left_semi"), spec))
+        resolved = star.lookup_key(resolved, sized_broadcast(keys), spec)
     fact_start = max_key(facts_now, "fact_key")
     keyed = star.key_new_facts(
         resolved.select(
