@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventmart import schemas as S
@@ -129,15 +129,17 @@ def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected lines per arrival date and code, with their share of the day's non-blank lines."""
+    """Rejected lines per arrival date and code, with their share of the day's non-blank lines.
+
+    One pass: lines are counted per (date, code), accepted lines under a NULL code, and the day's
+    total comes from a window over that small result.
+    """
     c = classified_lines(spark, tables_dir).withColumn("arrival_date", F.to_date("arrived_at"))
-    per_day = c.groupBy("arrival_date").agg(F.count(F.lit(1)).alias("_lines"))
-    rejects = c.filter(F.col("reject_code").isNotNull()).groupBy("arrival_date", "reject_code").agg(
+    per = c.groupBy("arrival_date", "reject_code").agg(
         F.count(F.lit(1)).alias("n_rejects"), F.count_distinct("file_path").alias("n_files")
     )
-    return rejects.join(per_day, "arrival_date").select(
-        "arrival_date", "reject_code", "n_rejects", "n_files", (F.col("n_rejects") / F.col("_lines")).alias("share")
-    )
+    day = F.sum("n_rejects").over(Window.partitionBy("arrival_date"))
+    return per.select("*", (F.col("n_rejects") / day).alias("share")).filter(F.col("reject_code").isNotNull())
 
 
 def unknown_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

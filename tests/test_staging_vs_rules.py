@@ -1,5 +1,7 @@
 """Staging over whole test tables against the rules written out in plain Python."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -80,3 +82,75 @@ def test_rejects_round_trip(spark, tables):
         assert isinstance(json.loads(r["raw"]), (dict, list, str, int, float, bool, type(None)))
     missing = [r for r in with_raw if r["reject_code"] == "missing_field"]
     assert all(r["error_reason"] == "Missing user_id or action_type" for r in missing)
+
+
+def _objects(path):
+    for r in pq.read_table(path).to_pylist():
+        if R.is_blank(r["line"]):
+            continue
+        rec = R.parse_line(r["line"])
+        if isinstance(rec, dict):
+            yield r, rec
+
+
+def test_column_reports(spark, data_dir):
+    d = str(data_dir / "odd")
+    objs = list(_objects(f"{d}/log_lines.parquet"))
+    want_ts, want_md, want_conform = {}, {}, {}
+    for r, rec in objs:
+        k = (r["file_path"], r["line_no"])
+        t = rec.get("timestamp", R._MISSING)
+        if isinstance(t, (str, int, float)) and not isinstance(t, bool):
+            want_ts[k] = (R.text_of(t), R.parse_ts(t))
+        md = rec.get("metadata", R._MISSING)
+        if md is R._MISSING or md is None or isinstance(md, dict):
+            md = md if isinstance(md, dict) else {}
+            want_md[k] = (R.text_of(md.get("device")), R.text_of(md.get("location")))
+        md = rec.get("metadata") if isinstance(rec.get("metadata"), dict) else {}
+        vals = [rec.get("user_id"), rec.get("action_type"), md.get("device"), md.get("location")]
+        want_conform[k] = (
+            R.text_of(rec.get("user_id")), R.text_of(rec.get("action_type")),
+            any(isinstance(x, (dict, list)) for x in vals), sorted(set(rec) - R.KNOWN),
+        )
+    got_ts = {(r[0], r[1]): (r[2], r[3]) for r in J.normalize_timestamp(spark, d).collect()}
+    assert got_ts == want_ts
+    got_md = {(r[0], r[1]): (r[2], r[3]) for r in J.flatten_metadata(spark, d).collect()}
+    assert got_md == want_md
+    got_conform = {(r[0], r[1]): (r[2], r[3], r[4], list(r[5])) for r in J.conform_columns(spark, d).collect()}
+    assert got_conform == want_conform
+
+
+def test_scan_and_status(spark, data_dir):
+    d = str(data_dir / "odd")
+    want_scan, want_status = {}, {}
+    kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null", int: "number", float: "number"}
+    for r in pq.read_table(f"{d}/log_files.parquet").to_pylist():
+        content = r["content"]
+        doc = [] if R.is_blank(content) else R.parse_line(content)
+        if doc is R._MISSING or not isinstance(doc, list):
+            want_status[r["file_id"]] = ("malformed_file", None)
+            continue
+        want_status[r["file_id"]] = ("records" if doc else "empty", len(doc))
+        for pos, e in enumerate(doc):
+            want_scan[(r["file_id"], pos)] = (kinds[type(e)], len(e) if isinstance(e, dict) else None)
+    assert {r[0]: (r[1], r[2]) for r in J.skip_empty_input(spark, d).collect()} == want_status
+    assert {(r[0], r[1]): (r[2], r[3]) for r in J.scan_json_array(spark, d).collect()} == want_scan
+
+
+def test_reject_summary(spark, data_dir):
+    d = str(data_dir / "odd")
+    lines = Counter()
+    rejects, files = Counter(), {}
+    for r in pq.read_table(f"{d}/log_lines.parquet").to_pylist():
+        if R.is_blank(r["line"]):
+            continue
+        day = r["arrived_at"].date()
+        lines[day] += 1
+        rec = R.parse_line(r["line"])
+        code = R.classify(rec)["code"] if rec is not R._MISSING else "malformed_record"
+        if code:
+            rejects[(day, code)] += 1
+            files.setdefault((day, code), set()).add(r["file_path"])
+    want = {k: (n, len(files[k]), round(n / lines[k[0]], 9)) for k, n in rejects.items()}
+    got = {(r[0], r[1]): (r[2], r[3], round(r[4], 9)) for r in J.reject_summary(spark, d).collect()}
+    assert got == want
