@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from eventmart import schemas as S
 from eventmart.operators.keys import assign_dense_keys, max_key
 from eventmart.operators.records import exceeds, too_long_any
+from eventmart.runtime import reliable_checkpoint, sized_broadcast
 
 
 @dataclass(frozen=True)
@@ -62,14 +63,24 @@ def resolve_members(dim: DataFrame, spec: DimSpec) -> DataFrame:
     )
 
 
+def members_present(dim: DataFrame, wanted: DataFrame, spec: DimSpec) -> DataFrame:
+    """Rows of ``dim`` whose business key is among ``wanted`` (one column, distinct keys).
+
+    ``wanted`` holds the keys one load touches, usually far fewer than the dimension; when its row
+    count allows, it is broadcast and the dimension is streamed past it once, with no shuffle of
+    the dimension.
+    """
+    return dim.filter(F.col(spec.business).isNotNull()).join(sized_broadcast(wanted), spec.business, "left_semi")
+
+
 def new_members(rows: DataFrame, dim: DataFrame, spec: DimSpec) -> DataFrame:
     """Distinct business keys of ``rows`` absent from ``dim`` (exact comparison), with their first batch.
 
     Business keys over the length limit (trailing spaces not counting) are held back.
     """
-    candidates = distinct_members(rows.filter(~exceeds(F.col(spec.business), spec.limit)), spec)
-    existing = dim.select(spec.business).filter(F.col(spec.business).isNotNull())
-    return candidates.join(existing, spec.business, "left_anti")
+    candidates = reliable_checkpoint(distinct_members(rows.filter(~exceeds(F.col(spec.business), spec.limit)), spec))
+    present = members_present(dim.select(spec.business), candidates.select(spec.business), spec).distinct()
+    return candidates.join(sized_broadcast(present), spec.business, "left_anti")
 
 
 def key_new_members(new: DataFrame, dim: DataFrame, spec: DimSpec, start: int | None = None) -> DataFrame:
@@ -85,9 +96,9 @@ def key_new_members(new: DataFrame, dim: DataFrame, spec: DimSpec, start: int |
 def lookup_key(rows: DataFrame, members: DataFrame, spec: DimSpec) -> DataFrame:
     """Inner-join ``rows`` to resolved ``members`` (business key -> key) on the business key.
 
-    ``members`` has one row per business key, so each row matches at most once.  No broadcast hint:
-    the user dimension grows without bound, so the join strategy is left to the optimizer and
-    adaptive execution (which also splits skewed keys such as a very busy user).
+    ``members`` has one row per business key, so each row matches at most once.  Callers broadcast
+    ``members`` only behind a row-count check (``sized_broadcast``); otherwise the join strategy is
+    left to the optimizer and adaptive execution, which also splits skewed keys such as a busy user.
     """
     return rows.join(members, spec.business, "inner")
 

@@ -77,7 +77,15 @@ def load_marts(
     loadable = reliable_checkpoint(loadable)
 
     dim_users, dim_actions, facts_now = wh.table("dim_users"), wh.table("dim_actions"), wh.table("fact_user_actions")
-    starts = {"user_key": max_key(dim_users, "user_key"), "action_key": max_key(dim_actions, "action_key")}
+    last = wh.last_load_commit()
+    if last is not None:
+        # Every key so far is at most the maxima the last load recorded: no scan of the marts.
+        starts = {"user_key": last["max_user_key"], "action_key": last["max_action_key"]}
+        fact_start, base_nulls = last["max_fact_key"], last["null_fact_rows"]
+    else:
+        starts = {"user_key": max_key(dim_users, "user_key"), "action_key": max_key(dim_actions, "action_key")}
+        fact_start = max_key(facts_now, "fact_key")
+        base_nulls = Q.dq_null_fact_keys(facts_now).first()["null_fact_rows"]
     new_users = star.key_new_members(star.new_members(loadable, dim_users, star.USERS), dim_users, star.USERS, starts["user_key"])
     new_actions = star.key_new_members(
         star.new_members(loadable, dim_actions, star.ACTIONS), dim_actions, star.ACTIONS, starts["action_key"]
@@ -88,11 +96,12 @@ def load_marts(
     # instead of shuffling them against the whole user dimension with its busy keys.
     resolved = loadable
     for spec, dim, new in ((star.USERS, dim_users, new_users), (star.ACTIONS, dim_actions, new_actions)):
-        members = dim.select(spec.key, spec.business).unionByName(new.select(spec.key, spec.business))
-        used = loadable.select(spec.business).distinct()
-        keys = reliable_checkpoint(star.resolve_members(members.join(used, spec.business, "left_semi"), spec))
+        used = reliable_checkpoint(loadable.select(spec.business).distinct())
+        members = star.members_present(dim.select(spec.key, spec.business), used, spec).unionByName(
+            new.select(spec.key, spec.business)
+        )
+        keys = reliable_checkpoint(star.resolve_members(members, spec))
         resolved = star.lookup_key(resolved, sized_broadcast(keys), spec)
-    fact_start = max_key(facts_now, "fact_key")
     keyed = star.key_new_facts(
         resolved.select(
             "user_key", "action_key", "user_id", "action_type", F.col("timestamp").alias("event_timestamp"),
@@ -118,8 +127,8 @@ def load_marts(
     starts["fact_key"] = fact_start
     _block_on_violations(starts, dim_users, dim_actions, written_users, written_actions, written_facts)
 
-    all_facts = facts_now.unionByName(written_facts)
-    dq = Q.dq_null_fact_keys(all_facts).first()
+    # Rows with a NULL time or key over the whole fact table: those before this load plus the new ones.
+    null_fact_rows = base_nulls + Q.dq_null_fact_keys(written_facts).first()["null_fact_rows"]
 
     known = wh.table("loaded_batches").select("batch_id").distinct()
     recorded = (
@@ -131,13 +140,19 @@ def load_marts(
     if stop_after == "loaded_batches":
         raise StopAfter("loaded_batches")
 
+    tops = [rows.agg(F.max(key)).first()[0] for rows, key in (
+        (written_users, "user_key"), (written_actions, "action_key"), (written_facts, "fact_key"))]
     counts = {
         "new_users": written_users.count(),
         "new_actions": written_actions.count(),
         "new_facts": written_facts.count(),
+        "max_user_key": max(starts["user_key"], tops[0] or 0),
+        "max_action_key": max(starts["action_key"], tops[1] or 0),
+        "max_fact_key": max(fact_start, tops[2] or 0),
+        "null_fact_rows": null_fact_rows,
     }
     wh.commit_load(load_id, loaded_at, batches, counts)
-    report = dict(counts, load_id=load_id, batches=batches, null_fact_rows=dq["null_fact_rows"], dq_status=dq["status"])
+    report = dict(counts, load_id=load_id, batches=batches, dq_status="warn" if null_fact_rows else "pass")
     return LoadResult(
         load_id=load_id,
         batches=batches,

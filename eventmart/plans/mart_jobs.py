@@ -130,6 +130,18 @@ FROM fact_user_actions
 """
 
 
+HELD_BACK_ROWS_SQL = """
+SELECT * FROM stg_logs WHERE is_processed = false AND (
+  length(rtrim(user_id, ' ')) > 50 OR length(rtrim(action_type, ' ')) > 50
+  OR length(rtrim(device, ' ')) > 100 OR length(rtrim(location, ' ')) > 100)
+"""
+
+
+def held_back_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending staging rows a load holds back because a value is too long for the marts."""
+    return star.split_loadable(_pending(spark, tables_dir))[1]
+
+
 def dq_null_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows with a missing time or key over the whole fact table: a warning, never an error."""
     return Q.dq_null_fact_keys(_t(spark, tables_dir, "fact_user_actions"))

@@ -56,6 +56,10 @@ LOAD_COMMIT = T.StructType(
         T.StructField("new_users", T.LongType()),
         T.StructField("new_actions", T.LongType()),
         T.StructField("new_facts", T.LongType()),
+        T.StructField("max_user_key", T.LongType()),
+        T.StructField("max_action_key", T.LongType()),
+        T.StructField("max_fact_key", T.LongType()),
+        T.StructField("null_fact_rows", T.LongType()),
     ]
 )
 REJECTS = T.StructType(
@@ -199,6 +203,13 @@ class Warehouse:
             return self._empty(LOAD_COMMIT)
         return self.spark.read.schema(LOAD_COMMIT).parquet(self.path("_loads"))
 
+    def last_load_commit(self):
+        """The commit record of the latest load (key maxima, null-key count), or None."""
+        loads = self.committed_loads()
+        if not loads:
+            return None
+        return self.load_commits().filter(F.col("load_id") == loads[-1]).first()
+
     def covered_batches(self) -> list[int]:
         """Staging batches whose pending rows a committed load of this warehouse has loaded."""
         if not self.committed_loads():
@@ -230,9 +241,9 @@ class Warehouse:
 
     def commit_load(self, load_id: int, loaded_at: datetime, batches: list[int], counts: dict) -> None:
         """Record load ``load_id`` as complete; from now on readers see its rows."""
+        fields = ["new_users", "new_actions", "new_facts", "max_user_key", "max_action_key", "max_fact_key", "null_fact_rows"]
         record = self.spark.createDataFrame(
-            [(load_id, loaded_at, batches, counts.get("new_users", 0), counts.get("new_actions", 0), counts.get("new_facts", 0))],
-            LOAD_COMMIT,
+            [(load_id, loaded_at, batches, *[int(counts.get(f, 0)) for f in fields])], LOAD_COMMIT
         )
         record.drop("load_id").coalesce(1).write.mode("overwrite").parquet(f"{self.path('_loads')}/load_id={load_id}")
 
