@@ -73,14 +73,14 @@ def members_present(dim: DataFrame, wanted: DataFrame, spec: DimSpec) -> DataFra
     return dim.filter(F.col(spec.business).isNotNull()).join(sized_broadcast(wanted), spec.business, "left_semi")
 
 
-def new_members(rows: DataFrame, dim: DataFrame, spec: DimSpec) -> DataFrame:
-    """Distinct business keys of ``rows`` absent from ``dim`` (exact comparison), with their first batch.
+def existing_keys(dim: DataFrame, used: DataFrame, spec: DimSpec) -> DataFrame:
+    """The smallest existing key of each business key in ``used`` that the dimension holds."""
+    return resolve_members(members_present(dim.select(spec.key, spec.business), used.select(spec.business), spec), spec)
 
-    Business keys over the length limit (trailing spaces not counting) are held back.
-    """
-    candidates = reliable_checkpoint(distinct_members(rows.filter(~exceeds(F.col(spec.business), spec.limit)), spec))
-    present = members_present(dim.select(spec.business), candidates.select(spec.business), spec).distinct()
-    return candidates.join(sized_broadcast(present), spec.business, "left_anti")
+
+def new_members(used: DataFrame, existing: DataFrame, spec: DimSpec) -> DataFrame:
+    """Members of ``used`` (business key, first batch) absent from ``existing`` (exact comparison)."""
+    return used.join(sized_broadcast(existing.select(spec.business)), spec.business, "left_anti")
 
 
 def key_new_members(new: DataFrame, dim: DataFrame, spec: DimSpec, start: int | None = None) -> DataFrame:

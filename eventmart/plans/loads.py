@@ -86,22 +86,19 @@ def load_marts(
         starts = {"user_key": max_key(dim_users, "user_key"), "action_key": max_key(dim_actions, "action_key")}
         fact_start = max_key(facts_now, "fact_key")
         base_nulls = Q.dq_null_fact_keys(facts_now).first()["null_fact_rows"]
-    new_users = star.key_new_members(star.new_members(loadable, dim_users, star.USERS), dim_users, star.USERS, starts["user_key"])
-    new_actions = star.key_new_members(
-        star.new_members(loadable, dim_actions, star.ACTIONS), dim_actions, star.ACTIONS, starts["action_key"]
-    )
-
-    # Keys of the members this load uses: one row per distinct pending user (or action), so the
-    # pending rows join a table that is usually small enough to broadcast (its size is checked),
-    # instead of shuffling them against the whole user dimension with its busy keys.
+    # Per dimension: the members this load uses (one row per distinct business key), the keys the
+    # dimension already holds for them (one streamed scan of the dimension against a broadcast of
+    # the used keys), and keys for the rest.  The pending rows then join a table with one row per
+    # member they use, broadcast when its row count allows, instead of the whole dimension.
     resolved = loadable
-    for spec, dim, new in ((star.USERS, dim_users, new_users), (star.ACTIONS, dim_actions, new_actions)):
-        used = reliable_checkpoint(loadable.select(spec.business).distinct())
-        members = star.members_present(dim.select(spec.key, spec.business), used, spec).unionByName(
-            new.select(spec.key, spec.business)
-        )
-        keys = reliable_checkpoint(star.resolve_members(members, spec))
+    added = {}
+    for spec, dim in ((star.USERS, dim_users), (star.ACTIONS, dim_actions)):
+        used = reliable_checkpoint(star.distinct_members(loadable, spec))
+        existing = reliable_checkpoint(star.existing_keys(dim, used, spec))
+        added[spec.name] = star.key_new_members(star.new_members(used, existing, spec), dim, spec, starts[spec.key])
+        keys = existing.unionByName(added[spec.name].select(spec.business, spec.key))
         resolved = star.lookup_key(resolved, sized_broadcast(keys), spec)
+    new_users, new_actions = added["dim_users"], added["dim_actions"]
     keyed = star.key_new_facts(
         resolved.select(
             "user_key", "action_key", "user_id", "action_type", F.col("timestamp").alias("event_timestamp"),
