@@ -72,14 +72,16 @@ def approx_event_lag_quantiles(stg_logs: DataFrame, accuracy: int = 10_000) -> D
 
 
 def batch_volume_anomalies(stg_logs: DataFrame, threshold: float = 3.0) -> DataFrame:
-    """Per batch its size and z-score against all batches (population standard deviation)."""
+    """Per batch its size and z-score against all batches (population standard deviation).
+
+    The per-batch sizes are one small table; their mean and deviation are two numbers, taken to
+    the driver and used as literals.
+    """
     sizes = stg_logs.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    stats = sizes.agg(F.avg("n_rows").alias("_mean"), F.stddev_pop("n_rows").alias("_sd"))
-    # ``stats`` is one row, so the cross join is a broadcast of a single row.
-    z = F.when(F.col("_sd") > 0, (F.col("n_rows") - F.col("_mean")) / F.col("_sd")).otherwise(F.lit(0.0))
-    return sizes.crossJoin(F.broadcast(stats)).select(
-        "batch_id", "n_rows", z.alias("z"), (F.abs(z) > threshold).alias("anomalous")
-    )
+    stats = sizes.agg(F.avg("n_rows"), F.stddev_pop("n_rows")).first()
+    mean, sd = float(stats[0] or 0.0), float(stats[1] or 0.0)
+    z = (F.col("n_rows") - F.lit(mean)) / F.lit(sd) if sd > 0 else F.lit(0.0)
+    return sizes.select("batch_id", "n_rows", z.alias("z"), (F.abs(z) > threshold).alias("anomalous"))
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:

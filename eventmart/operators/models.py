@@ -83,8 +83,8 @@ def kmeans_segments(mix: DataFrame, k: int = 5, seed: int = 7, max_rounds: int =
             if j in means:
                 new_centres.append(means[j])
             else:
-                far = assigned.withColumn("_d", _sq_distance(d, centres[0])).orderBy(F.desc("_d")).first()
-                new_centres.append([float(far[f]) for f in features])
+                far = assigned.agg(F.max_by(F.array(*features), _sq_distance(d, centres[0]))).first()[0]
+                new_centres.append([float(x) for x in far])
         moved = assigned.withColumn("_new", _nearest(d, new_centres))
         moved = reliable_checkpoint(moved)
         changes = moved.filter(F.col("_new") != F.col("segment")).count()

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.runtime import reliable_checkpoint
+
 SUMMARY_SCHEMA = "item string, est long, rows long"
 
 
@@ -52,16 +54,16 @@ def misra_gries_partitions(items: DataFrame, column: str, k: int) -> DataFrame:
 def heavy_hitters(items: DataFrame, column: str, share: float = 0.01, k: int = 4000) -> DataFrame:
     """Items holding at least ``share`` of the rows of ``items``, with estimated counts.
 
+    The input is read once: the per-partition summaries (at most ``k`` rows per partition) are
+    checkpointed, and the total row count comes from them.
+
     Output: ``item``, ``est`` (never above the true count, below it by at most ``N/(k+1)``) and
     ``n`` (the total row count).
     """
-    parts = misra_gries_partitions(items, column, k)
+    parts = reliable_checkpoint(misra_gries_partitions(items, column, k))
     merged = parts.groupBy("item").agg(F.sum("est").alias("est"), F.sum("rows").alias("rows"))
-    total = merged.filter(F.col("item").isNull()).select(F.col("rows").alias("n"))
-    threshold = F.lit(share - 2.0 / k) * F.col("n")
+    n = int(parts.agg(F.sum("rows")).first()[0] or 0)
     return (
-        merged.filter(F.col("item").isNotNull())
-        .crossJoin(F.broadcast(total))
-        .filter(F.col("est") >= threshold)
-        .select("item", F.col("est").cast("long"), "n")
+        merged.filter(F.col("item").isNotNull() & (F.col("est") >= F.lit((share - 2.0 / k) * n)))
+        .select("item", F.col("est").cast("long"), F.lit(n).cast("long").alias("n"))
     )
