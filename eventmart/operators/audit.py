@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.operators.sessions import seconds_between
+from eventmart.runtime import reliable_checkpoint, sized_broadcast
 
 
 def lag_seconds() -> F.Column:
@@ -96,8 +97,17 @@ DUPLICATE_COLUMNS = ["user_key", "action_key", "event_timestamp", "device", "loc
 
 
 def duplicate_fact_groups(facts: DataFrame) -> DataFrame:
-    """Facts equal in every column but the key (NULL equal to NULL), two or more per group."""
-    groups = facts.groupBy(*DUPLICATE_COLUMNS).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.array_sort(F.collect_list("fact_key")).alias("fact_keys")
-    )
-    return groups.filter(F.col("n_rows") > 1)
+    """Facts equal in every column but the key (NULL equal to NULL), two or more per group.
+
+    Two passes: groups are first counted with partial aggregation, and only the repeated groups
+    (usually few, broadcast when their count allows) are joined back, null-safe, to collect their
+    keys, so no key list is built for the many groups of one.
+    """
+    counts = facts.groupBy(*DUPLICATE_COLUMNS).agg(F.count(F.lit(1)).alias("n_rows"))
+    repeated = reliable_checkpoint(counts.filter(F.col("n_rows") > 1))
+    r = sized_broadcast(repeated).alias("r")
+    f = facts.alias("f")
+    cond = [F.col(f"f.{c}").eqNullSafe(F.col(f"r.{c}")) for c in DUPLICATE_COLUMNS]
+    keys = f.join(r, cond).select(*[F.col(f"r.{c}").alias(c) for c in DUPLICATE_COLUMNS], "r.n_rows", "f.fact_key")
+    grouped = keys.groupBy(*DUPLICATE_COLUMNS, "n_rows").agg(F.array_sort(F.collect_list("fact_key")).alias("fact_keys"))
+    return grouped.select(*DUPLICATE_COLUMNS, "n_rows", "fact_keys")
