@@ -47,6 +47,11 @@ def split_loadable(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.filter(~too_long), rows.filter(too_long)
 
 
+def fitting(rows: DataFrame, spec: DimSpec) -> DataFrame:
+    """Rows whose business key of ``spec`` fits its length limit (trailing spaces not counting)."""
+    return rows.filter(~exceeds(F.col(spec.business), spec.limit))
+
+
 def distinct_members(rows: DataFrame, spec: DimSpec) -> DataFrame:
     """Distinct business keys of ``rows`` with the first batch each appears in.
 

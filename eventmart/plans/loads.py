@@ -4,7 +4,8 @@ A load:
 
 1. fixes the list of pending batches once (rows staged while it runs are not part of it);
 2. holds back rows with a value too long for the marts, and reports them;
-3. adds each unseen user and action as a new member with a key above every existing key;
+3. adds each unseen user and action (whose own name fits the marts) as a new member with a key
+   above every existing key;
 4. resolves both keys of every pending row and appends one fact per row, duplicates kept;
 5. checks the written rows (unique keys, resolvable references) and blocks the load on a violation;
 6. counts fact rows with a NULL key or time over the whole fact table, as a warning;
@@ -73,8 +74,8 @@ def load_marts(
     pending = pending_all.filter(F.col("batch_id").isin(batches)) if batches else pending_all.limit(0)
     load_id = wh.next_load_id()
 
+    pending = reliable_checkpoint(pending)
     loadable, held_back = star.split_loadable(pending)
-    loadable = reliable_checkpoint(loadable)
 
     dim_users, dim_actions, facts_now = wh.table("dim_users"), wh.table("dim_actions"), wh.table("fact_user_actions")
     last = wh.last_load_commit()
@@ -93,7 +94,8 @@ def load_marts(
     resolved = loadable
     added = {}
     for spec, dim in ((star.USERS, dim_users), (star.ACTIONS, dim_actions)):
-        used = reliable_checkpoint(star.distinct_members(loadable, spec))
+        # A member is new when its own business key fits, even if other values hold its rows back.
+        used = reliable_checkpoint(star.distinct_members(star.fitting(pending, spec), spec))
         existing = reliable_checkpoint(star.existing_keys(dim, used, spec))
         added[spec.name] = star.key_new_members(star.new_members(used, existing, spec), dim, spec, starts[spec.key])
         keys = existing.unionByName(added[spec.name].select(spec.business, spec.key))

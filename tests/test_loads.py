@@ -139,3 +139,23 @@ def test_mark_processed(spark, scratch, tables):
     assert {r["batch_id"] for r in first} == pending_batches - recorded
     assert len({r["loaded_at"] for r in first}) <= 1
     assert load_marts(wh, T0).recorded_batches.count() == 0
+
+
+def test_members_of_held_back_rows_are_still_added(spark, scratch):
+    """A user whose only pending row has a device too long for the marts is added; the row is held back."""
+    from eventmart import schemas as S
+    t = datetime(2025, 6, 1, 10)
+    stg = spark.createDataFrame([
+        ("u_new", t, "click", "d" * 101, None, False, t, 5),
+        ("u_ok", t, "click", "mobile", None, False, t, 5),
+        ("u" * 51, t, "view", None, None, False, t, 5),
+    ], S.STG_LOGS)
+    root = f"{scratch}/tables"
+    stg.write.parquet(f"{root}/stg_logs.parquet")
+    for name in ("dim_users", "dim_actions", "fact_user_actions", "loaded_batches"):
+        spark.createDataFrame([], S.TABLE_SCHEMAS[name]).write.parquet(f"{root}/{name}.parquet")
+    result = load_marts(Warehouse(spark, f"{scratch}/wh", base_dir=root), T0)
+    assert sorted(r["user_id"] for r in result.new_users.collect()) == ["u_new", "u_ok"]
+    assert sorted(r["action_type"] for r in result.new_actions.collect()) == ["click", "view"]
+    assert [r["user_id"] for r in result.facts.collect()] == ["u_ok"]
+    assert result.held_back.count() == 2
