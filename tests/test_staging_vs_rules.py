@@ -154,3 +154,16 @@ def test_reject_summary(spark, data_dir):
     want = {k: (n, len(files[k]), round(n / lines[k[0]], 9)) for k, n in rejects.items()}
     got = {(r[0], r[1]): (r[2], r[3], round(r[4], 9)) for r in J.reject_summary(spark, d).collect()}
     assert got == want
+
+
+def test_unknown_field_profile(spark, data_dir):
+    d = str(data_dir / "odd")
+    lines, files, first = Counter(), {}, {}
+    for r, rec in _objects(f"{d}/log_lines.parquet"):
+        for key in set(rec) - R.KNOWN:
+            lines[key] += 1
+            files.setdefault(key, set()).add(r["file_path"])
+            first[key] = min(first.get(key, r["arrived_at"]), r["arrived_at"])
+    want = {k: (n, len(files[k]), first[k]) for k, n in lines.items()}
+    got = {r[0]: (r[1], r[2], r[3]) for r in J.unknown_field_profile(spark, d).collect()}
+    assert got == want
