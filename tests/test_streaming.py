@@ -54,3 +54,18 @@ def test_relative_path(spark):
     df = spark.createDataFrame([("file:/data/inbox/lines/d/x.jsonl",)], "p string")
     assert df.select(SRC.relative_path(F.col("p"), "/data/inbox")).first()[0] == "lines/d/x.jsonl"
     assert df.select(SRC.relative_path(F.col("p"), "file:/data/inbox/")).first()[0] == "lines/d/x.jsonl"
+
+
+def test_pipeline_stages_then_loads(spark, scratch):
+    inbox = f"{scratch}/inbox"
+    base = datetime(2025, 6, 1).timestamp()
+    _write(f"{inbox}/a.jsonl", [GOOD % (1, 1), GOOD % (2, 2)], base)
+    _write(f"{inbox}/b.jsonl", [GOOD % (1, 3)], base + 60)
+    wh = Warehouse(spark, f"{scratch}/wh")
+    ck = f"{scratch}/wh/_streams/inbox"
+    first = J.run_pipeline(SRC.inbox_lines(spark, inbox, "*.jsonl"), wh, ck, 1, datetime(2025, 6, 2))
+    facts = first.facts.collect()
+    assert sorted(r["user_id"] for r in facts) == ["u1", "u1", "u2"]
+    assert sorted(r["fact_key"] for r in facts) == [1, 2, 3]
+    again = J.run_pipeline(SRC.inbox_lines(spark, inbox, "*.jsonl"), wh, ck, 1, datetime(2025, 6, 3))
+    assert again.facts.count() == 0
