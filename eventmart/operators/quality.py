@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventmart import schemas as S
 from eventmart.operators.records import char_len_trimmed
+from eventmart.runtime import reliable_checkpoint, sized_broadcast
 
 
 def null_counts(df: DataFrame, table_name: str, columns: list[str]) -> DataFrame:
@@ -68,15 +69,17 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
 def dangling_keys(facts: DataFrame, user_keys: DataFrame, action_keys: DataFrame) -> DataFrame:
     """Facts whose non-NULL ``user_key`` or ``action_key`` matches no member.
 
-    Output: ``fact_key``, ``column_name``, ``missing_key``.  The anti joins run on the distinct keys
-    the facts use (a small aggregate), and only the failing keys are joined back to the facts.
+    Output: ``fact_key``, ``column_name``, ``missing_key``.  Work is done on the distinct keys the
+    facts use: they are matched against the members (streamed past a broadcast of the used keys
+    when their count allows, else a shuffle join), and only missing keys are joined back to facts.
     """
     out = []
     for col, members in (("user_key", user_keys), ("action_key", action_keys)):
-        used = facts.select(col).filter(F.col(col).isNotNull()).distinct()
-        missing = used.join(members.select(col).distinct(), col, "left_anti")
+        used = reliable_checkpoint(facts.select(col).filter(F.col(col).isNotNull()).distinct())
+        found = members.select(col).join(sized_broadcast(used), col, "left_semi").distinct()
+        missing = reliable_checkpoint(used.join(found, col, "left_anti"))
         out.append(
-            facts.join(missing, col, "left_semi").select(
+            facts.join(sized_broadcast(missing), col, "left_semi").select(
                 "fact_key", F.lit(col).alias("column_name"), F.col(col).cast("long").alias("missing_key")
             )
         )
@@ -104,7 +107,10 @@ def check_lengths(stg_logs: DataFrame) -> DataFrame:
     """
     stack = ", ".join(f"'{c}', `{c}`" for c in S.LENGTH_LIMITS)
     limits = F.create_map(*[x for c, n in S.LENGTH_LIMITS.items() for x in (F.lit(c), F.lit(n))])
-    cells = stg_logs.select(F.expr(f"stack({len(S.LENGTH_LIMITS)}, {stack}) as (column_name, value)"))
+    # Keep only rows holding some value over its limit before unpivoting: almost none do.
+    any_long = reduce(lambda a, b: a | b, [char_len_trimmed(F.col(c)) > n for c, n in S.LENGTH_LIMITS.items()])
+    suspects = stg_logs.filter(F.coalesce(any_long, F.lit(False)))
+    cells = suspects.select(F.expr(f"stack({len(S.LENGTH_LIMITS)}, {stack}) as (column_name, value)"))
     long_cells = cells.filter(
         F.col("value").isNotNull() & (char_len_trimmed(F.col("value")) > F.element_at(limits, F.col("column_name")))
     )

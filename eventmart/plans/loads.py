@@ -183,11 +183,14 @@ def _block_on_violations(starts: dict, dim_users, dim_actions, new_users, new_ac
             problems.append(f"{name}.{key} is not unique or not above the existing keys")
     if Q.duplicate_values(new_users, "user_id").limit(1).count():
         problems.append("dim_users.user_id added twice")
-    if new_users.join(dim_users.select("user_id"), "user_id", "left_semi").limit(1).count():
+    # The dimension is streamed past a broadcast of the (usually few) new members.
+    if dim_users.select("user_id").join(sized_broadcast(new_users.select("user_id")), "user_id", "left_semi").limit(1).count():
         problems.append("dim_users.user_id already present")
     if Q.duplicate_values(new_actions, "action_type").limit(1).count():
         problems.append("dim_actions.action_type added twice")
-    if new_actions.join(dim_actions.select("action_type"), "action_type", "left_semi").limit(1).count():
+    if dim_actions.select("action_type").join(
+        sized_broadcast(new_actions.select("action_type")), "action_type", "left_semi"
+    ).limit(1).count():
         problems.append("dim_actions.action_type already present")
     users = dim_users.select("user_key").unionByName(new_users.select("user_key"))
     actions = dim_actions.select("action_key").unionByName(new_actions.select("action_key"))
