@@ -7,15 +7,12 @@ same rows.
 
 from __future__ import annotations
 
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart import schemas as S
-from eventmart.functions import json_values as jv
 from eventmart.operators.records import classify_records, staged_columns
-from eventmart.runtime import lit_ntz
 from eventmart.sources import deliveries as D
 
 
@@ -42,16 +39,6 @@ def staged_rows(classified: DataFrame, id_cols: list[str]) -> DataFrame:
     return classified.filter(F.col("reject_code").isNull()).select(*id_cols, *staged_columns())
 
 
-def rejected_rows(classified: DataFrame, id_cols: list[str]) -> DataFrame:
-    """Records with a reject code: code, reason, failing required fields and the record as JSON."""
-    raw = F.coalesce(F.col("line"), jv.to_json_text(F.col("rec"))) if "line" in classified.columns else jv.to_json_text(
-        F.col("rec")
-    )
-    return classified.filter(F.col("reject_code").isNotNull()).select(
-        *id_cols, "reject_code", "error_reason", "missing_fields", raw.alias("raw")
-    )
-
-
 def malformed_file_rejects(status: DataFrame) -> DataFrame:
     """One reject per delivery that is not one JSON array, keeping its whole content."""
     return status.filter(F.col("file_status") == D.MALFORMED).select(
@@ -64,20 +51,6 @@ def malformed_file_rejects(status: DataFrame) -> DataFrame:
     )
 
 
-def as_staging_table(staged: DataFrame, batch_id: int, load_ts: datetime) -> DataFrame:
-    """Staged rows in the ``stg_logs`` layout for one batch: one load time, not yet processed."""
-    return staged.select(
-        "user_id",
-        "timestamp",
-        "action_type",
-        "device",
-        "location",
-        F.lit(False).alias("is_processed"),
-        lit_ntz(load_ts).alias("load_ts"),
-        F.lit(batch_id).cast("long").alias("batch_id"),
-    )
-
-
 def file_run_counts(records: DataFrame, status: DataFrame) -> DataFrame:
     """Per delivery and outcome (``staged`` or a reject code), the number of records.
 

@@ -10,12 +10,11 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventmart import schemas as S
 from eventmart.operators import quality as Q
 from eventmart.operators import star
-from eventmart.plans.loads import LOAD_OUTPUT, LoadResult, StopAfter, load_marts as run_load
+from eventmart.plans.loads import LoadResult, StopAfter, load_marts as run_load
 from eventmart.plans.staging import stage_files
 from eventmart.plans.warehouse import Warehouse
 from eventmart.runtime import scratch_dir

@@ -34,11 +34,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventmart import schemas as S
-from eventmart.runtime import list_dirs, lit_ntz, path_exists
+from eventmart.runtime import list_dirs, path_exists
 from eventmart.sources.tables import read_table
 
-MART_TABLES = ["dim_users", "dim_actions", "fact_user_actions", "loaded_batches"]
-
 STAGED_COMMIT = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
@@ -253,9 +251,6 @@ class Warehouse:
         rows = self.stg_logs().filter(F.col("is_processed").eqNullSafe(False))
         return rows.filter(~F.col("batch_id").isin(covered)) if covered else rows
 
-    def loaded_at_literal(self, when: datetime):
-        return lit_ntz(when)
-
 
 def _union(parts: list[DataFrame], empty: DataFrame) -> DataFrame:
     if not parts:

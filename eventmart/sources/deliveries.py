@@ -57,27 +57,33 @@ def explode_records(files_with_status: DataFrame, keep: list[str]) -> DataFrame:
     return exploded.withColumn("rec_kind", jv.kind(jv.type_name(F.col("rec"))))
 
 
+def split_lines(files: DataFrame) -> DataFrame:
+    """Whole files (``file_path``, ``value`` ...) to one row per line, numbered from 1.
+
+    A final line break does not start an extra line; a ``\\r`` before a line break is dropped.
+    """
+    keep = [c for c in files.columns if c != "value"]
+    body = F.regexp_replace("value", r"\n$", "")
+    exploded = files.select(*keep, F.posexplode(F.split(body, "\n")).alias("_pos", "_line"))
+    return exploded.select(
+        *keep,
+        (F.col("_pos") + 1).cast("long").alias("line_no"),
+        F.regexp_replace("_line", "\r$", "").alias("line"),
+    )
+
+
 def read_inbox_lines(spark: SparkSession, path: str) -> DataFrame:
     """JSON Lines files under ``path`` as ``(file_path, line_no, line)`` rows.
 
     Each file is read whole and split into lines so that line numbers are exact; a file is one task,
     so very large inputs should arrive as many files.
     """
-    raw = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("file_path"), "value")
-    return _split_lines(raw)
-
-
-def _split_lines(raw: DataFrame) -> DataFrame:
-    lines = raw.select(
-        "file_path", F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), r"\n")).alias("pos", "line")
-    )
-    return lines.select(
-        "file_path", (F.col("pos") + 1).cast("long").alias("line_no"), F.regexp_replace("line", r"\r$", "").alias("line")
-    )
+    raw = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file_path"), "value")
+    return split_lines(raw)
 
 
 def read_inbox_arrays(spark: SparkSession, path: str) -> DataFrame:
     """JSON-array files under ``path`` as ``(file_path, content)`` rows, one per file."""
     return spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file_path"), F.col("value").alias("content")
+        F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("content")
     )

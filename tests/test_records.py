@@ -1,7 +1,6 @@
 """Record classification on hand-written records (all made up for the test)."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventmart.operators import staging as st
 

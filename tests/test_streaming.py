@@ -69,3 +69,13 @@ def test_pipeline_stages_then_loads(spark, scratch):
     assert sorted(r["fact_key"] for r in facts) == [1, 2, 3]
     again = J.run_pipeline(SRC.inbox_lines(spark, inbox, "*.jsonl"), wh, ck, 1, datetime(2025, 6, 3))
     assert again.facts.count() == 0
+
+
+def test_batch_inbox_readers(spark, scratch):
+    from eventmart.sources.deliveries import read_inbox_arrays, read_inbox_lines
+    _write(f"{scratch}/lines/x.jsonl", [GOOD % (1, 1), "", GOOD % (2, 2)], 0)
+    got = sorted((r["file_path"].rsplit("/", 1)[-1], r["line_no"], r["line"]) for r in read_inbox_lines(spark, f"{scratch}/lines").collect())
+    assert got == [("x.jsonl", 1, GOOD % (1, 1)), ("x.jsonl", 2, ""), ("x.jsonl", 3, GOOD % (2, 2))]
+    _write(f"{scratch}/arrays/d.json", ["[", GOOD % (3, 3), "]"], 0)
+    content = read_inbox_arrays(spark, f"{scratch}/arrays").first()["content"]
+    assert content.startswith("[") and "u3" in content
