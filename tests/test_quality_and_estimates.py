@@ -159,3 +159,18 @@ def test_results_do_not_depend_on_partitioning(spark, tables):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == Counter(tuple(r) for r in mart_jobs.load_marts(spark, tables).collect())
     assert s1 == Counter(tuple(r) for r in R.sessionize_events(spark, tables).collect())
+
+
+def test_propensity_scores_and_labels(spark, data_dir):
+    from datetime import timedelta
+
+    d = str(data_dir / "sf0.01")
+    out = R.purchase_propensity_model(spark, d).collect()
+    assert out and len({r["user_id"] for r in out}) == len(out)
+    assert all(0.0 <= r["score"] <= 1.0 for r in out)
+    cutoff = out[0]["cutoff"]
+    valid = R._valid(spark, d, True).select("user_id", "action_type", "event_date").collect()
+    history = {r["user_id"] for r in valid if cutoff - timedelta(days=28) <= r["event_date"] < cutoff}
+    bought = {r["user_id"] for r in valid if r["action_type"] == "purchase" and cutoff <= r["event_date"] < cutoff + timedelta(days=7)}
+    assert {r["user_id"] for r in out} == history
+    assert {r["user_id"] for r in out if r["label"] == 1.0} == bought & history
