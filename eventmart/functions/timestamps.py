@@ -71,21 +71,21 @@ def timestamp_from_parts(parts: Column) -> Column:
         return F.when(p != "", p)
 
     tag, year, first, second = part(1), part(2), part(3), part(4)
-    hour = F.coalesce(part(5), F.lit("0")).cast("int")
-    minute = F.coalesce(part(6), F.lit("0")).cast("int")
+    hour = F.coalesce(part(5), F.lit("0")).try_cast("int")
+    minute = F.coalesce(part(6), F.lit("0")).try_cast("int")
     sec = F.coalesce(part(7), F.lit("0"))
     frac6 = F.rpad(F.substring(F.coalesce(part(8), F.lit("")), 1, 6), 6, "0")
     month_map = F.create_map(*[x for k, v in MONTHS.items() for x in (F.lit(k), F.lit(v))])
-    swap = (tag == "U") & (first.cast("int") > 12)
+    swap = (tag == "U") & (first.try_cast("int") > 12)
     month = (
         F.when(tag == "N", F.element_at(month_map, F.lower(first)))
-        .when(swap, second.cast("int"))
-        .otherwise(first.cast("int"))
+        .when(swap, second.try_cast("int"))
+        .otherwise(first.try_cast("int"))
     )
-    day = F.when(swap, first).otherwise(second).cast("int")
+    day = F.when(swap, first).otherwise(second).try_cast("int")
     seconds = F.concat(sec, F.lit("."), frac6).cast("decimal(8,6)")
-    ok = (hour < 24) & (minute < 60) & (sec.cast("int") < 60)
-    ts = F.call_function("try_make_timestamp_ntz", year.cast("int"), month, day, hour, minute, seconds)
+    ok = (hour < 24) & (minute < 60) & (sec.try_cast("int") < 60)
+    ts = F.call_function("try_make_timestamp_ntz", year.try_cast("int"), month, day, hour, minute, seconds)
     return F.when(ok, ts)
 
 
