@@ -174,3 +174,12 @@ def test_propensity_scores_and_labels(spark, data_dir):
     bought = {r["user_id"] for r in valid if r["action_type"] == "purchase" and cutoff <= r["event_date"] < cutoff + timedelta(days=7)}
     assert {r["user_id"] for r in out} == history
     assert {r["user_id"] for r in out if r["label"] == 1.0} == bought & history
+
+
+def test_each_line_is_parsed_once(spark, tables):
+    from eventmart.plans import staging_jobs
+
+    plan = staging_jobs.tag_rejects(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    # The physical plan shows the parse by the method it runs.
+    assert plan.count("parseJson") == 1
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
