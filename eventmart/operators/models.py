@@ -116,6 +116,7 @@ def weekly_features(valid: DataFrame, actions: list[str], cutoffs: list[date]) -
         F.date_sub("event_date", F.pmod(F.dayofweek("event_date") + 5, F.lit(7)).cast("int")),
     )
     rows = ev.withColumn("cutoff", F.explode(F.array_distinct(candidates)))
+    # One row per weekly cutoff (a few dozen a year): a bounded broadcast.
     rows = rows.join(F.broadcast(cut), "cutoff", "left_semi")
     lag = F.datediff("cutoff", "event_date")
     before7 = (lag >= 1) & (lag <= 7)
