@@ -334,9 +334,8 @@ def daily_load(wh: Warehouse, deliveries: DataFrame, run_ts: datetime) -> LoadRe
     """
     taken = wh.taken_deliveries()
     fresh = deliveries.join(taken, deliveries["file_id"].cast("string") == taken["delivery"], "left_anti")
-    ids = [str(r[0]) for r in fresh.select("file_id").collect()]
-    if ids:
-        stage_files(wh, fresh, wh.max_batch_id() + 1, run_ts, deliveries=ids)
+    if fresh.limit(1).count():
+        stage_files(wh, fresh, wh.max_batch_id() + 1, run_ts)
     return run_load(wh, run_ts)
 
 

@@ -196,9 +196,7 @@ def run_file_staging(spark: SparkSession, tables_dir: str, batch_id: int | None
     """Stage all of ``log_files`` as one new batch of a fresh warehouse over ``tables_dir``."""
     wh = Warehouse(spark, scratch_dir(spark, "warehouse"), base_dir=tables_dir)
     batch = batch_id if batch_id is not None else wh.max_batch_id() + 1
-    files = _files(spark, tables_dir)
-    ids = [str(r[0]) for r in files.select("file_id").collect()]
-    return wh, stage_files(wh, files, batch, load_ts, deliveries=ids)
+    return wh, stage_files(wh, _files(spark, tables_dir), batch, load_ts)
 
 
 def stage_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

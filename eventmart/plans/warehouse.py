@@ -4,6 +4,7 @@ Layout under ``root`` (all Parquet unless noted):
 
 * ``stg_logs/batch_id=N``       staged rows of staging batch N
 * ``rejects/batch_id=N``        rejected records of batch N (JSON)
+* ``_deliveries/batch_id=N``    ids of the deliveries batch N took
 * ``_staged/batch_id=N``        commit record of batch N, written last
 * ``dim_users/load_id=L``, ``dim_actions/load_id=L``, ``fact_user_actions/load_id=L``
                                 rows added by mart load L
@@ -43,9 +44,9 @@ STAGED_COMMIT = T.StructType(
         T.StructField("load_ts", T.TimestampNTZType()),
         T.StructField("staged_rows", T.LongType()),
         T.StructField("rejected_rows", T.LongType()),
-        T.StructField("deliveries", T.ArrayType(T.StringType())),
     ]
 )
+DELIVERIES = T.StructType([T.StructField("delivery", T.StringType()), T.StructField("batch_id", T.LongType())])
 LOAD_COMMIT = T.StructType(
     [
         T.StructField("load_id", T.LongType()),
@@ -140,13 +141,14 @@ class Warehouse:
         staged: DataFrame,
         rejects: DataFrame,
         load_ts: datetime,
-        deliveries: list[str] | None = None,
+        deliveries: DataFrame | None = None,
     ) -> dict:
         """Write one staging batch and commit it; a retry with the same rows replaces the batch.
 
         ``staged`` has the ``stg_logs`` columns (extra lineage columns are kept in the files but not
         shown by ``stg_logs()``); ``rejects`` has the ``REJECTS`` columns.  Rejects are written
-        only when there are some.
+        only when there are some.  ``deliveries`` (one column ``delivery``) lists the deliveries the
+        batch takes; they are written before the commit, so a committed batch has taken them.
         """
         cols = [c for c in staged.columns if c != "batch_id"]
         staged.select(*cols).write.mode("overwrite").parquet(f"{self.path('stg_logs')}/batch_id={batch_id}")
@@ -157,9 +159,11 @@ class Warehouse:
         n_rejected = rejects.count()
         if n_rejected:
             rejects.write.mode("overwrite").json(f"{self.path('rejects')}/batch_id={batch_id}")
-        record = self.spark.createDataFrame(
-            [(batch_id, load_ts, n_staged, n_rejected, deliveries or [])], STAGED_COMMIT
-        )
+        if deliveries is not None:
+            deliveries.select(F.col("delivery").cast("string")).write.mode("overwrite").parquet(
+                f"{self.path('_deliveries')}/batch_id={batch_id}"
+            )
+        record = self.spark.createDataFrame([(batch_id, load_ts, n_staged, n_rejected)], STAGED_COMMIT)
         record.drop("batch_id").coalesce(1).write.mode("overwrite").parquet(
             f"{self.path('_staged')}/batch_id={batch_id}"
         )
@@ -186,8 +190,11 @@ class Warehouse:
 
     def taken_deliveries(self) -> DataFrame:
         """Delivery ids already consumed by a committed staging batch."""
-        commits = self.staging_commits().filter(F.col("batch_id").isin(self.staged_batches() or [-1]))
-        return commits.select(F.explode("deliveries").alias("delivery")).distinct()
+        own = self.staged_batches()
+        if not own or not path_exists(self.spark, self.path("_deliveries")):
+            return self._empty(DELIVERIES).select("delivery")
+        rows = self.spark.read.schema(DELIVERIES).parquet(self.path("_deliveries"))
+        return rows.filter(F.col("batch_id").isin(own)).select("delivery")
 
     # -- marts ---------------------------------------------------------------------------------
     def committed_loads(self) -> list[int]:
