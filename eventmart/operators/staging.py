@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart import schemas as S
+from eventmart.functions import json_values as jv
 from eventmart.operators.records import classify_records, staged_columns
 from eventmart.sources import deliveries as D
 
@@ -51,18 +52,24 @@ def malformed_file_rejects(status: DataFrame) -> DataFrame:
     )
 
 
-def file_run_counts(records: DataFrame, status: DataFrame) -> DataFrame:
+def file_run_counts(files: DataFrame) -> DataFrame:
     """Per delivery and outcome (``staged`` or a reject code), the number of records.
 
     Empty deliveries give one ``empty`` row with 0 records, malformed ones one ``malformed_file``
-    row with 1.  The counts of an array delivery sum to its length.
+    row with 1.  The counts of an array delivery sum to its length.  One pass over the deliveries:
+    each is parsed once and exploded with ``posexplode_outer``, so a delivery without records still
+    yields its one status row.
     """
-    per_record = records.groupBy("file_id", F.coalesce("reject_code", F.lit("staged")).alias("outcome")).agg(
-        F.count(F.lit(1)).alias("n_records")
+    status = D.file_status(files)
+    rows = status.select("file_id", "file_status", F.posexplode_outer("elements").alias("record_pos", "rec"))
+    rows = rows.withColumn("rec_kind", F.when(F.col("rec").isNotNull(), jv.kind(jv.type_name(F.col("rec")))))
+    classified = classify_records(rows)
+    outcome = (
+        F.when(F.col("file_status") == D.RECORDS, F.coalesce("reject_code", F.lit("staged")))
+        .when(F.col("file_status") == D.EMPTY, F.lit("empty"))
+        .otherwise(F.lit(S.MALFORMED_FILE))
     )
-    per_file = status.filter(F.col("file_status") != D.RECORDS).select(
-        "file_id",
-        F.when(F.col("file_status") == D.EMPTY, F.lit("empty")).otherwise(F.lit(S.MALFORMED_FILE)).alias("outcome"),
-        F.when(F.col("file_status") == D.EMPTY, F.lit(0)).otherwise(F.lit(1)).cast("long").alias("n_records"),
+    counts = classified.groupBy("file_id", outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.select(
+        "file_id", "outcome", F.when(F.col("outcome") == "empty", F.lit(0)).otherwise(F.col("_n")).cast("long").alias("n_records")
     )
-    return per_record.unionByName(per_file)

@@ -124,8 +124,7 @@ def check_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery and outcome, the records staged or rejected by code in one staging run."""
-    records, status = st.classify_files(_files(spark, tables_dir))
-    return st.file_run_counts(records, status)
+    return st.file_run_counts(_files(spark, tables_dir))
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
