@@ -21,6 +21,7 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, 9, 10, 11, 12, 13]] = True
+IS_MARK = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])  # white space, punctuation, signs
 
 CHUNK_BYTES = 3_000_000  # text hashed at once; about 50 bytes of memory for each byte
 
@@ -75,15 +76,15 @@ class Words:
         return at, _range_hashes(self.hashes, at, at + size)
 
 
-def split_words(texts: list[str | None], fold_case: bool = False) -> Words:
-    """Words are runs of bytes other than ASCII white space; null texts have none.
+def split_words(texts: list[str | None], fold_case: bool = False, between: np.ndarray = IS_SPACE) -> Words:
+    """Words are runs of bytes other than those marked in ``between``; null texts have none.
 
     ``fold_case`` hashes A-Z like a-z.
     """
     encoded = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     data = b" ".join(encoded) + b" "
     raw = np.frombuffer(data, np.uint8)
-    space = IS_SPACE[raw]
+    space = between[raw]
     change = np.flatnonzero(space[1:] != space[:-1]) + 1
     if len(raw) and not space[0]:
         change = np.concatenate([[0], change])
