@@ -174,7 +174,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, shingle: int = SHING
         open_tiles = _shared_tiles(own)
         if last:
             members = open_tiles.drop("pivot").join(ones.select("id", "parity"), "id")
-            pairs = _within_bound(members, percent)
+            pairs = reliable_checkpoint(_within_bound(members, percent))
         else:
             other = open_tiles.where("part <> pivot.part").groupBy(F.col("id").alias("a"), F.col("pivot.id").alias("b")).count()
             pairs = other.groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b")
