@@ -185,23 +185,25 @@ def _shipped(spark: SparkSession, model_path: str) -> str:
 
 
 def encode_documents(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
-    """``docs`` with ``ids``, ``spans`` (source bytes of each piece) and ``decoded``; a null text is an empty one.
+    """``docs`` with ``ids``, ``piece_ends`` and ``decoded``; a null text is an empty one.
+
+    A piece ends before the byte of the source text that ``piece_ends`` names, and begins where the one before ends.
 
     Columns of ``docs`` with one of these names are replaced.
     """
     name = _shipped(docs.sparkSession, model_path)
 
-    @F.pandas_udf("ids array<int>, spans array<struct<begin: int, end: int>>, decoded string")
+    @F.pandas_udf("ids array<int>, piece_ends array<int>, decoded string")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(name)
         for batch in batches:
             rows = []
             for value in batch:
                 ids, spans = encoder.encode(value or "")
-                rows.append((ids, [{"begin": int(a), "end": int(b)} for a, b in spans], encoder.decode(ids)))
-            yield pd.DataFrame(rows, columns=["ids", "spans", "decoded"])
+                rows.append((np.array(ids, np.int32), spans[:, 1].astype(np.int32), encoder.decode(ids)))
+            yield pd.DataFrame(rows, columns=["ids", "piece_ends", "decoded"])
 
-    made = ["ids", "spans", "decoded"]
+    made = ["ids", "piece_ends", "decoded"]
     new = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), encoded(docs[text]).alias("new"))
     return new.select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns if c not in made], *[F.col(f"new.{c}") for c in made])
 
