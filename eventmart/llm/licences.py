@@ -44,7 +44,7 @@ NOTICES = {
 }
 FAMILIES = ["none", *NOTICES]
 CONFIRMED = 0.8
-SAMPLE_PARAGRAPHS = 4000  # ordinary paragraphs for training and calibration
+SAMPLE_PARAGRAPHS = 2000  # ordinary paragraphs for training and calibration
 NUM_FEATURES = 1 << 14
 
 
@@ -82,9 +82,9 @@ class LicenceClassifier:
     def __init__(self, docs: DataFrame):
         """Train on notices, in varied surroundings, and a bounded sample of ordinary paragraphs of ``docs``."""
         spark = docs.sparkSession
-        lines = paragraphs(docs).where(~_mentions_notice(F.col("line")))
+        lines = paragraphs(docs).where(~_mentions_notice(F.col("line"))).withColumn("line", F.substring("line", 1, 500))
         plain = lines.orderBy(F.xxhash64("doc_id", "paragraph"), "doc_id", "paragraph").limit(SAMPLE_PARAGRAPHS)
-        plain = plain.select(F.lit(0).alias("label"), F.substring("line", 1, 1000).alias("line"))
+        plain = plain.select(F.lit(0).alias("label"), "line")
         plain = plain.withColumn("held", F.pmod(F.xxhash64("line"), F.lit(4)) == 0).cache()
         start = F.split(F.substring("line", 1, 60), " ")
         borrowed = plain.where("line is not null").limit(200).select(F.array_join(F.slice(start, 1, 3), " ").alias("around"), "held")
