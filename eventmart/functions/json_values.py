@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 OBJECT, ARRAY, STRING, NUMBER, BOOLEAN, NULL = "object", "array", "string", "number", "boolean", "null"
 
 # A JSON number as the grammar allows it; used to reject trailing text after a scalar.
-_JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+_END = "~end~"
 _JSON_WS = " \t\r\n"
 
 
@@ -55,32 +55,23 @@ def kind_from_text(t: Column) -> Column:
 def with_parsed(df: DataFrame, text_col: str, out: str) -> DataFrame:
     """Add ``out`` (the parsed variant) and ``out + '_kind'`` (its JSON kind) for JSON text.
 
-    Both are NULL unless the whole text is one JSON value: ``try_parse_json`` stops after the
-    first complete value, so text that continues after it is caught from the last non-blank
-    character (or the full token, for numbers and literals).  The kind comes from the first
-    character, which is much cheaper than typing the whole parsed record.
+    Both are NULL unless the whole text is one JSON value.  ``try_parse_json`` stops after the first
+    complete value, so the text is parsed as a member of an object with a closing mark: text that ends early
+    leaves out the mark, and text that goes on adds members.  The kind comes from the first character, which is
+    much cheaper than typing the whole parsed record.
     """
     tmp_v = f"__{out}_v"
-    df = df.select(
-        "*",
-        F.call_function("try_parse_json", F.col(text_col)).alias(tmp_v),
-        F.trim(F.col(text_col), F.lit(_JSON_WS)).alias("__text"),
-    )
-    t = F.col("__text")
-    df = df.select("*", F.when(F.col(tmp_v).isNotNull(), kind_from_text(t)).alias("__kind"))
-    k = F.col("__kind")
-    complete = (
-        F.when(k == OBJECT, t.endswith("}"))
-        .when(k == ARRAY, t.endswith("]"))
-        .when(k == STRING, t.endswith('"'))
-        .when(k == NUMBER, t.rlike(_JSON_NUMBER))
-        .when(k == BOOLEAN, t.isin("true", "false"))
-        .when(k == NULL, t == "null")
-        .otherwise(F.lit(False))
-    )
-    keep = [c for c in df.columns if c not in (tmp_v, "__text", "__kind")]
+    wrapped = F.concat(F.lit('{"v":'), F.col(text_col), F.lit(f',"{_END}":1}}'))
+    df = df.select("*", F.call_function("try_parse_json", wrapped).alias(tmp_v))
+    members = F.call_function("try_variant_get", F.col(tmp_v), F.lit("$"), F.lit("map<string,variant>"))
+    whole = F.coalesce(F.array_sort(F.map_keys(members)) == F.array(F.lit("v"), F.lit(_END)), F.lit(False))
+    keep = [c for c in df.columns if c != tmp_v]
+    df = df.select("*", whole.alias("__whole"))
+    first = kind_from_text(F.trim(F.col(text_col), F.lit(_JSON_WS)))
     return df.select(
-        *keep, F.when(complete, F.col(tmp_v)).alias(out), F.when(complete, k).alias(f"{out}_kind")
+        *keep,
+        F.when(F.col("__whole"), field(F.col(tmp_v), "v")).alias(out),
+        F.when(F.col("__whole"), first).alias(f"{out}_kind"),
     )
 
 

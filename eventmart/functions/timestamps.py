@@ -22,17 +22,16 @@ from pyspark.sql import functions as F
 
 from eventmart.functions import json_values as jv
 
-_TIME = r"(?:[T ](\d{1,2}):(\d{2})(?::(\d{2})(?:[.,](\d+))?)?)?"
 _OFFSET = r"(?:Z|[+-]\d{2}(?::?\d{2})?)?"
 # Each accepted format, and how its groups map onto year|month|day|hour|minute|second|fraction.
 # The first field tags the date order: Y (year first), U (month/day/year, swapped when the first
 # number cannot be a month) or N (month name).
 _FORMATS = [
-    (r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[T ](\d{1,2}):(\d{2})(?::(\d{2})(?:[.,](\d+))?)?" + _OFFSET + ")?$",
+    (r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:[.,](\d+))?)?" + _OFFSET + ")?$",
      "Y|$1|$2|$3|$4|$5|$6|$7"),
-    (r"^(\d{4})/(\d{1,2})/(\d{1,2})" + _TIME + "$", "Y|$1|$2|$3|$4|$5|$6|$7"),
-    (r"^(\d{4})(\d{2})(\d{2})" + _TIME + "$", "Y|$1|$2|$3|$4|$5|$6|$7"),
-    (r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2})(?:[.,](\d+))?)?)?$",
+    (r"^(\d{4})/(\d{2})/(\d{2})$", "Y|$1|$2|$3||||"),
+    (r"^(\d{4})(\d{2})(\d{2})$", "Y|$1|$2|$3||||"),
+    (r"^(\d{2})/(\d{2})/(\d{4})(?: (\d{2}):(\d{2})(?::(\d{2})(?:[.,](\d+))?)?)?$",
      "U|$3|$1|$2|$4|$5|$6|$7"),
     (r"^([A-Za-z]+)\.? (\d{1,2}),? (\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2})(?:[.,](\d+))?)?)?$",
      "N|$3|$1|$2|$4|$5|$6|$7"),
@@ -46,16 +45,16 @@ MONTHS = {
     "jul": 7, "aug": 8, "sep": 9, "oct": 10, "nov": 11, "dec": 12,
 }
 
-# The range of a signed 64-bit nanosecond timestamp, by whole days.
-MIN_TS = "1677-09-21 00:00:00"
-MAX_TS = "2262-04-11 23:59:59.999999"
+# The range of a signed 64-bit nanosecond timestamp, in whole microseconds.
+MIN_TS = "1677-09-21 00:12:43.145224"
+MAX_TS = "2262-04-11 23:47:16.854775"
 EPOCH = "1970-01-01 00:00:00"
 
 
 def canonical_parts(text: Column) -> Column:
     """The text rewritten by the first matching format to ``tag|y|m|d|H|M|S|F``, split into an
     array of eight strings (empty for absent parts); NULL when no format matches."""
-    s = F.trim(text)
+    s = text
     rewritten = None
     for pattern, template in _FORMATS:
         branch = F.regexp_replace(s, pattern, template)

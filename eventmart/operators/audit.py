@@ -88,9 +88,11 @@ def batch_volume_anomalies(stg_logs: DataFrame, threshold: float = 3.0) -> DataF
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Bernoulli sample: each row kept independently with probability ``fraction``.
 
-    Reproducible for the same seed and the same input files (the sample is drawn per partition).
+    ``df`` is read from files.  A row is drawn by a hash of the seed and its place (file name and row
+    number), so the sample stays the same however the files are split among tasks.
     """
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return df.where(F.pmod(place, F.lit(1_000_000)) < F.lit(round(fraction * 1_000_000)))
 
 
 DUPLICATE_COLUMNS = ["user_key", "action_key", "event_timestamp", "device", "location", "batch_id"]

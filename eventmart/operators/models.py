@@ -56,7 +56,7 @@ def _nearest(d: int, centres: list[list[float]]) -> Column:
     return seg
 
 
-def kmeans_segments(mix: DataFrame, k: int = 5, seed: int = 7, max_rounds: int = 50) -> DataFrame:
+def kmeans_segments(mix: DataFrame, k: int = 5, seed: int = 7, max_rounds: int = 1000) -> DataFrame:
     """Assign each user a segment 0..k-1 by k-means with squared Euclidean distance.
 
     Spark ML's k-means gives the starting centres; Lloyd rounds then continue until no user changes
@@ -83,7 +83,7 @@ def kmeans_segments(mix: DataFrame, k: int = 5, seed: int = 7, max_rounds: int =
             if j in means:
                 new_centres.append(means[j])
             else:
-                far = assigned.agg(F.max_by(F.array(*features), _sq_distance(d, centres[0]))).first()[0]
+                far = assigned.agg(F.max_by(F.array(*features), F.least(*[_sq_distance(d, c) for c in centres], F.lit(float("inf"))))).first()[0]
                 new_centres.append([float(x) for x in far])
         moved = assigned.withColumn("_new", _nearest(d, new_centres))
         moved = reliable_checkpoint(moved)
@@ -92,6 +92,8 @@ def kmeans_segments(mix: DataFrame, k: int = 5, seed: int = 7, max_rounds: int =
         centres = new_centres
         if changes == 0 and len(means) == k:
             break
+    else:
+        raise RuntimeError(f"segments still change after {max_rounds} rounds")
     return assigned.select("user_id", F.col("segment").cast("int"))
 
 

@@ -85,8 +85,9 @@ def device_location_rollup(spark: SparkSession, d: str) -> DataFrame:
     return A.device_location_rollup(_t(spark, d, "fact_user_actions"))
 
 
-HOURLY_ACTION_COUNTS_SQL = f"""
-WITH v AS ({_VALID_BOTH_SQL}),
+HOURLY_ACTION_COUNTS_SQL = """
+WITH v AS (SELECT event_timestamp, action_type FROM fact_user_actions JOIN dim_actions USING (action_key)
+           WHERE event_timestamp IS NOT NULL),
 c AS (SELECT CAST(hour(event_timestamp) AS INTEGER) AS hour_of_day, action_type, COUNT(*) AS events
       FROM v GROUP BY 1, 2)
 SELECT hour_of_day, action_type, events, events / SUM(events) OVER (PARTITION BY hour_of_day) AS share FROM c
@@ -94,8 +95,9 @@ SELECT hour_of_day, action_type, events, events / SUM(events) OVER (PARTITION BY
 
 
 def hourly_action_counts(spark: SparkSession, d: str) -> DataFrame:
-    """Events per hour of day and action type, with the action's share of the hour."""
-    return A.hourly_action_counts(_valid(spark, d, True))
+    """Events per hour of day and action type, with the action's share of the hour; users may be unknown."""
+    timed = _t(spark, d, "fact_user_actions").where("event_timestamp is not null")
+    return A.hourly_action_counts(timed.join(_t(spark, d, "dim_actions").select("action_key", "action_type"), "action_key"))
 
 
 USER_SUMMARY_SQL = f"""
@@ -393,7 +395,7 @@ def purchase_propensity_model(spark: SparkSession, d: str) -> DataFrame:
     span = valid.agg(F.min("event_date"), F.max("event_date")).first()
     cutoffs = M.weekly_cutoffs(span[0], span[1])
     if len(cutoffs) < 2:
-        return spark.createDataFrame([], "user_id string, cutoff date, label double, score double")
+        raise ValueError("the facts span fewer than two weekly cutoffs, too few to train on")
     rows = M.weekly_features(valid, actions, cutoffs)
     train = rows.filter(F.col("cutoff") < F.lit(cutoffs[-1]))
     model = M.train_propensity(train, actions)

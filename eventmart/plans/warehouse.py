@@ -147,7 +147,7 @@ class Warehouse:
 
         ``staged`` has the ``stg_logs`` columns (extra lineage columns are kept in the files but not
         shown by ``stg_logs()``); ``rejects`` has the ``REJECTS`` columns.  Rejects are written
-        only when there are some.  ``deliveries`` (one column ``delivery``) lists the deliveries the
+        only when there are some, or to replace those of an earlier attempt.  ``deliveries`` (one column ``delivery``) lists the deliveries the
         batch takes; they are written before the commit, so a committed batch has taken them.
         """
         cols = [c for c in staged.columns if c != "batch_id"]
@@ -157,7 +157,7 @@ class Warehouse:
         ).count()
         rejects = rejects.select(*REJECTS.fieldNames())
         n_rejected = rejects.count()
-        if n_rejected:
+        if n_rejected or path_exists(self.spark, f"{self.path('rejects')}/batch_id={batch_id}"):
             rejects.write.mode("overwrite").json(f"{self.path('rejects')}/batch_id={batch_id}")
         if deliveries is not None:
             deliveries.select(F.col("delivery").cast("string")).write.mode("overwrite").parquet(

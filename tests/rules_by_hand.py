@@ -19,8 +19,8 @@ MONTHS = {
     )
 }
 MONTHS.update({k[:3]: v for k, v in list(MONTHS.items()) if k != "may"})
-LO = datetime(1677, 9, 21)
-HI = datetime(2262, 4, 11, 23, 59, 59, 999999)
+LO = datetime(1677, 9, 21, 0, 12, 43, 145224)
+HI = datetime(2262, 4, 11, 23, 47, 16, 854775)
 _MISSING = object()
 
 

@@ -183,3 +183,14 @@ def test_each_line_is_parsed_once(spark, tables):
     # The physical plan shows the parse by the method it runs.
     assert plan.count("parseJson") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_sample_does_not_depend_on_splits(spark, data_dir):
+    d = str(data_dir / "sf0.01")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    drawn = []
+    for split in ("128m", "16k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        drawn.append(sorted(map(str, R.sample_staging_rows(spark, d).collect())))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert drawn[0] == drawn[1]

@@ -2,6 +2,7 @@
 
 import pytest
 
+from eventmart.functions import json_values as jv
 from eventmart.operators import staging as st
 
 GOOD = '{"user_id": "u1", "action_type": "click", "timestamp": "2024-03-01T10:00:00", "metadata": {"device": "mobile", "location": "loc_1"}}'
@@ -94,3 +95,16 @@ def test_file_status(spark, content, status, n):
     df = spark.createDataFrame([(1, "p", None, content)], "file_id long, file_path string, arrived_at timestamp_ntz, content string")
     r = file_status(df).first()
     assert (r["file_status"], r["n_elements"]) == (status, n)
+
+
+# Deliberately corrupted text, made up for this test.
+@pytest.mark.parametrize(
+    "text, kind",
+    [
+        ('{"a": 1}{"a": 2}', None), ('{"a": 1}}', None), ('{"a": 1},{"a": 2}', None), ("[1][2]", None), ('1,"x":2', None),
+        (' {"a": 1} ', "object"), ("[1, 2]", "array"), ("null", "null"), ("5", "number"), ('"}"', "string"),
+    ],
+)
+def test_text_is_one_json_value(spark, text, kind):
+    row = jv.with_parsed(spark.createDataFrame([(text,)], "t string"), "t", "v").select("v_kind").first()
+    assert row[0] == kind

@@ -27,6 +27,10 @@ CASES = [
     ("1709287200", datetime(1970, 1, 1, 0, 0, 1, 709287)),
     ('"2024-03-01T10:00:00.123456789"', datetime(2024, 3, 1, 10, 0, 0, 123456)),
     ('"2024-03-01T10:00:00.5"', datetime(2024, 3, 1, 10, 0, 0, 500000)),
+    ('"2025/06/01 10:00"', None),
+    ('"2025-6-1"', None),
+    ('" 2025-06-01 "', None),
+    ('"2262-04-11 23:47:17"', None),
     ('"not-a-date"', None),
     ('"2024-02-30"', None),
     ('"9999-01-01"', None),
