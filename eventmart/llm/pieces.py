@@ -21,9 +21,11 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
@@ -31,7 +33,8 @@ from eventmart.sources.tables import read_table
 
 MARK = "▁"
 _WORDS = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
-KNOWN_WORDS = 150_000  # words that a task keeps before it starts afresh
+KNOWN_WORDS = 80_000  # words that a task keeps before it starts afresh
+TOGETHER = 200  # documents whose ids a task holds at once
 
 
 class Normaliser:
@@ -106,7 +109,7 @@ class Normaliser:
         return out.decode("utf-8"), np.array([*starts, len(source)], np.int64)
 
 
-@dataclass
+@dataclass(slots=True)
 class Word:
     ids: list[int]
     said: str  # the ids in decimal, joined by commas
@@ -193,19 +196,26 @@ def encode_documents(docs: DataFrame, model_path: str, text: str = "text") -> Da
     """
     name = _shipped(docs.sparkSession, model_path)
 
-    @F.pandas_udf("ids array<int>, piece_ends array<int>, decoded string")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    made = ["ids", "piece_ends", "decoded"]
+    kept = [c for c in docs.columns if c not in made]
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(name)
         for batch in batches:
-            rows = []
-            for value in batch:
-                ids, spans = encoder.encode(value or "")
-                rows.append((np.array(ids, np.int32), spans[:, 1].astype(np.int32), encoder.decode(ids)))
-            yield pd.DataFrame(rows, columns=["ids", "piece_ends", "decoded"])
-
-    made = ["ids", "piece_ends", "decoded"]
-    new = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), encoded(docs[text]).alias("new"))
-    return new.select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns if c not in made], *[F.col(f"new.{c}") for c in made])
+            for at in range(0, batch.num_rows, TOGETHER):  # ids take several times the room of their text
+                part = batch.slice(at, TOGETHER)
+                ids, ends, decoded = [], [], []
+                for value in part.column("_source").to_pylist():
+                    own, spans = encoder.encode(value or "")
+                    ids.append(np.array(own, np.int32))
+                    ends.append(spans[:, 1].astype(np.int32))
+                    decoded.append(encoder.decode(own))
+                new = [pa.array(ids, pa.list_(pa.int32())), pa.array(ends, pa.list_(pa.int32())), pa.array(decoded, pa.string())]
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *new], [*kept, *made])
+
+    schema = docs.select(*[docs[f"`{c}`"] for c in kept]).schema
+    schema = schema.add("ids", ArrayType(IntegerType())).add("piece_ends", ArrayType(IntegerType())).add("decoded", "string")
+    return docs.select(*[docs[f"`{c}`"] for c in kept], docs[text].alias("_source")).mapInArrow(encoded, schema)
 
 
 def encoding_digests(docs: DataFrame, model_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
