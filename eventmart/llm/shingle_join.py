@@ -9,12 +9,14 @@
 4. In tiles whose classes are still apart, sets of like size are compared by bitmaps: bit ``h`` of a set's map
    is the parity of its shingles that hash to ``h``, so the number of differing bits is at most the number of
    differing shingles, which bounds the overlap from above.
-5. Pairs within the bound are compared exactly, by intersecting the sorted sets.
+5. Pairs within the bound are compared exactly, by intersecting the sorted sets: first the likeliest few of
+   each set, then, among classes that are still apart, ever more until none is left.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -31,6 +33,7 @@ PERCENT = 85
 TILES, ROWS = 32, 4  # at a likeness of 0.85: (1 - 0.85**4)**32 = 6e-11
 TOGETHER = 256  # sets that are compared with one other set, or with each other, in one task
 FIRST_ROUNDS = 2
+FIRST_PARTNERS = 4  # likeliest partners of a set that are compared first
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, TILES * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -79,9 +82,12 @@ def _described(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInPandas(describe, "doc_id long, n_shingles long, set_key string, tiles array<long>, parity binary")
 
 
-def _shared_tiles(tiles: DataFrame) -> DataFrame:
-    """``tiles`` (``tile``, ``id``, ``part``) without those whose members already belong together."""
-    apart = tiles.groupBy("tile").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min(F.struct(F.xxhash64("id"), "id", "part")).alias("pivot"))
+def _shared_tiles(tiles: DataFrame, turn: int) -> DataFrame:
+    """``tiles`` (``tile``, ``id``, ``part``) without those whose members already belong together.
+
+    ``pivot`` is one member of the tile, another one each ``turn``.
+    """
+    apart = tiles.groupBy("tile").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "part")).alias("pivot"))
     return tiles.join(apart.where("low <> high").select("tile", "pivot"), "tile")
 
 
@@ -109,10 +115,17 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return rows.groupBy("b", "deal").applyInPandas(compare, "a long, b long")
 
 
-def _within_bound(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a tile that are still apart and that sizes and bitmaps do not rule out.
+def _folded(maps: np.ndarray, width: int) -> np.ndarray:
+    """Bitmaps brought to half their width where ``width`` asks for it; the last axis holds the words of a map."""
+    return maps if maps.shape[-1] == width else maps[..., :width] ^ maps[..., width:]
+
+
+def _within_bound(members: DataFrame, percent: int, most: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of a tile that are still apart and that sizes and bitmaps do not rule out.
 
-    A tile with many members is cut into blocks, and each pair of blocks is a task of its own.
+    Each set gets its ``most`` likeliest partners by bitmap; ``cut`` tells that it has more.  Sets of the part
+    with most members look for none, as those of all other parts do.  A tile with many members is cut into
+    blocks, and each pair of blocks is a task of its own.
     """
     blocks = members.groupBy("tile").agg(F.ceil(F.count("*") / (8 * TOGETHER)).alias("n"))
     own = F.pmod(F.xxhash64("id"), "n")
@@ -123,21 +136,31 @@ def _within_bound(members: DataFrame, percent: int) -> DataFrame:
         ids, parts, sizes, own = (group[c].to_numpy() for c in ("id", "part", "n_shingles", "own"))
         maps = [np.frombuffer(p, "<u8") for p in group["parity"]]
         widths = np.array([len(m) for m in maps])
-        found = []
-        for width in np.unique(widths):
-            at = np.flatnonzero((widths == width) | (widths == 2 * width))
-            table = np.stack([m if len(m) == width else m[:width] ^ m[width:] for m in (maps[i] for i in at)])
-            for i in np.flatnonzero(widths[at] == width):
-                a = at[i]
-                fit = (parts[at] != parts[a]) & (100 * np.minimum(sizes[at], sizes[a]) >= percent * np.maximum(sizes[at], sizes[a]))
-                fit &= (own[at] != own[a]) if key[1] != key[2] else True
-                near = np.flatnonzero(fit)
-                most = sizes[at[near]] + sizes[a] - 2 * _near(sizes[at[near]], sizes[a], percent)
-                near = near[np.bitwise_count(table[near] ^ table[i]).sum(1) <= most]
-                found += [(max(ids[a], ids[b]), min(ids[a], ids[b])) for b in at[near]]
-        return pd.DataFrame(sorted(set(found)), columns=["a", "b"], dtype="int64")
-
-    return dealt.groupBy("tile", "low", "high").applyInPandas(compare, "a long, b long").distinct()
+        tables = {w: np.flatnonzero(widths == w) for w in np.unique(widths).tolist()}
+        tables = {w: (at, np.stack([maps[i] for i in at])) for w, at in tables.items()}
+        names, counts = np.unique(parts, return_counts=True)
+        found: dict[tuple[int, int], bool] = {}
+        for i in np.flatnonzero(parts != names[counts.argmax()]):
+            partners, room = [], []
+            for width in (widths[i] // 2, widths[i], widths[i] * 2):
+                if width not in tables:
+                    continue
+                at, table = tables[width]
+                fit = (parts[at] != parts[i]) & (100 * np.minimum(sizes[at], sizes[i]) >= percent * np.maximum(sizes[at], sizes[i]))
+                near = np.flatnonzero(fit & (own[at] != own[i]) if key[1] != key[2] else fit)
+                shared = min(width, widths[i])
+                differ = np.bitwise_count(_folded(table[near], shared) ^ _folded(maps[i], shared)).sum(1, dtype=np.int64)
+                partners.append(at[near])
+                room.append(sizes[at[near]] + sizes[i] - 2 * _near(sizes[at[near]], sizes[i], percent) - differ)
+            partners, room = np.concatenate(partners), np.concatenate(room)
+            partners, room = partners[room >= 0], room[room >= 0]
+            for j in partners[np.argsort(-room, kind="stable")[:most]]:
+                pair = max(ids[i], ids[j]), min(ids[i], ids[j])
+                found[pair] = found.get(pair, False) or len(partners) > most
+        return pd.DataFrame([(*pair, cut) for pair, cut in found.items()], columns=["a", "b", "cut"]).astype({"a": "int64", "b": "int64", "cut": bool})
+
+    pairs = dealt.groupBy("tile", "low", "high").applyInPandas(compare, "a long, b long, cut boolean")
+    return pairs.groupBy("a", "b").agg(F.max("cut").alias("cut"))
 
 
 def similar_groups(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -166,21 +189,25 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, shingle: int = SHING
     texts = named.join(met.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     sets = reliable_checkpoint(texts.mapInPandas(packed, "id long, shingles binary").dropDuplicates(["id"]))
 
-    links, parts = None, None
-    for last in [False] * FIRST_ROUNDS + [True]:
+    links, parts, most = None, None, FIRST_PARTNERS
+    for turn in count():
         own = met.withColumn("part", F.col("id")) if parts is None else met.join(
             parts.withColumnRenamed("node", "id"), "id", "left"
         ).withColumn("part", F.coalesce("component", "id")).drop("component")
-        open_tiles = _shared_tiles(own)
-        if last:
-            members = open_tiles.drop("pivot").join(ones.select("id", "parity"), "id")
-            pairs = reliable_checkpoint(_within_bound(members, percent))
-        else:
+        open_tiles = _shared_tiles(own, turn)
+        if turn < FIRST_ROUNDS:
             other = open_tiles.where("part <> pivot.part").groupBy(F.col("id").alias("a"), F.col("pivot.id").alias("b")).count()
             pairs = other.groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b")
-        new = _verified(pairs, sets, percent)
+        else:
+            members = open_tiles.drop("pivot").join(ones.select("id", "parity"), "id")
+            pairs = reliable_checkpoint(_within_bound(members, percent, most))
+        new = _verified(pairs.select("a", "b"), sets, percent)
         links = reliable_checkpoint(new if links is None else links.union(new))
         parts = components(links)
+        if turn >= FIRST_ROUNDS:
+            if pairs.where("cut").isEmpty():
+                break
+            most *= 8
     joined = described.join(classes, "set_key", "left").join(parts.withColumnRenamed("node", "id"), "id", "left")
     own_id = F.when(F.col("n_shingles") > 0, F.coalesce("component", "id")).otherwise(F.col("doc_id"))
     return joined.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), own_id).alias("component_id"))
