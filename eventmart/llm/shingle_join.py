@@ -189,7 +189,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, shingle: int = SHING
     texts = named.join(met.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     sets = reliable_checkpoint(texts.mapInPandas(packed, "id long, shingles binary").dropDuplicates(["id"]))
 
-    links, parts, most = None, None, FIRST_PARTNERS
+    parts, most = None, FIRST_PARTNERS
     for turn in count():
         own = met.withColumn("part", F.col("id")) if parts is None else met.join(
             parts.withColumnRenamed("node", "id"), "id", "left"
@@ -201,13 +201,15 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, shingle: int = SHING
         else:
             members = open_tiles.drop("pivot").join(ones.select("id", "parity"), "id")
             pairs = reliable_checkpoint(_within_bound(members, percent, most))
-        new = _verified(pairs.select("a", "b"), sets, percent)
-        links = reliable_checkpoint(new if links is None else links.union(new))
-        parts = components(links)
+        links = reliable_checkpoint(_verified(pairs.select("a", "b"), sets, percent))
+        if parts is None:
+            parts = components(links)
+        elif not links.isEmpty():  # what belongs together already counts as linked to its smallest member
+            parts = components(links.union(parts.select("node", "component")))
         if turn >= FIRST_ROUNDS:
             if pairs.where("cut").isEmpty():
                 break
-            most *= 8
+            most *= 64
     joined = described.join(classes, "set_key", "left").join(parts.withColumnRenamed("node", "id"), "id", "left")
     own_id = F.when(F.col("n_shingles") > 0, F.coalesce("component", "id")).otherwise(F.col("doc_id"))
     return joined.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), own_id).alias("component_id"))
