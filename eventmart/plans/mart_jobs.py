@@ -335,7 +335,7 @@ def daily_load(wh: Warehouse, deliveries: DataFrame, run_ts: datetime) -> LoadRe
     taken = wh.taken_deliveries()
     fresh = deliveries.join(taken, deliveries["file_id"].cast("string") == taken["delivery"], "left_anti")
     if fresh.limit(1).count():
-        stage_files(wh, fresh, wh.max_batch_id() + 1, run_ts)
+        stage_files(wh, fresh, wh.next_batch_id(), run_ts)
     return run_load(wh, run_ts)
 
 

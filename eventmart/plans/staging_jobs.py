@@ -187,14 +187,14 @@ def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_line_staging(spark: SparkSession, tables_dir: str, batch_id: int | None = None, load_ts: datetime = RUN_TS) -> tuple[Warehouse, StagingRun]:
     """Stage all of ``log_lines`` as one new batch of a fresh warehouse over ``tables_dir``."""
     wh = Warehouse(spark, scratch_dir(spark, "warehouse"), base_dir=tables_dir)
-    batch = batch_id if batch_id is not None else wh.max_batch_id() + 1
+    batch = batch_id if batch_id is not None else wh.next_batch_id()
     return wh, stage_lines(wh, _lines(spark, tables_dir), batch, load_ts)
 
 
 def run_file_staging(spark: SparkSession, tables_dir: str, batch_id: int | None = None, load_ts: datetime = RUN_TS) -> tuple[Warehouse, StagingRun]:
     """Stage all of ``log_files`` as one new batch of a fresh warehouse over ``tables_dir``."""
     wh = Warehouse(spark, scratch_dir(spark, "warehouse"), base_dir=tables_dir)
-    batch = batch_id if batch_id is not None else wh.max_batch_id() + 1
+    batch = batch_id if batch_id is not None else wh.next_batch_id()
     return wh, stage_files(wh, _files(spark, tables_dir), batch, load_ts)
 
 

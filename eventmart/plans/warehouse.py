@@ -5,6 +5,7 @@ Layout under ``root`` (all Parquet unless noted):
 * ``stg_logs/batch_id=N``       staged rows of staging batch N
 * ``rejects/batch_id=N``        rejected records of batch N (JSON)
 * ``_deliveries/batch_id=N``    ids of the deliveries batch N took
+* ``_assigned/batch_id=N``      stream and micro-batch that batch N was handed out to
 * ``_staged/batch_id=N``        commit record of batch N, written last
 * ``dim_users/load_id=L``, ``dim_actions/load_id=L``, ``fact_user_actions/load_id=L``
                                 rows added by mart load L
@@ -46,6 +47,9 @@ STAGED_COMMIT = T.StructType(
         T.StructField("rejected_rows", T.LongType()),
     ]
 )
+ASSIGNED = T.StructType(
+    [T.StructField("stream", T.StringType()), T.StructField("epoch", T.LongType()), T.StructField("batch_id", T.LongType())]
+)
 DELIVERIES = T.StructType([T.StructField("delivery", T.StringType()), T.StructField("batch_id", T.LongType())])
 LOAD_COMMIT = T.StructType(
     [
@@ -110,11 +114,29 @@ class Warehouse:
     def _base_stg(self) -> DataFrame | None:
         return read_table(self.spark, self.base_dir, "stg_logs") if self.base_dir else None
 
-    def max_batch_id(self) -> int:
-        own = self.staged_batches()
+    def next_batch_id(self) -> int:
+        """An id above those of all staged batches and of all handed out to streams."""
+        own = self.staged_batches() + _partition_ids(self.spark, self.path("_assigned"), "batch_id")
         base = self._base_stg()
         base_max = int(base.agg(F.max("batch_id")).first()[0] or 0) if base is not None else 0
-        return max([base_max] + own)
+        return max([base_max] + own) + 1
+
+    def stream_batches(self, stream: str) -> DataFrame:
+        """``epoch`` and ``batch_id`` of the micro-batches of ``stream`` (named by its checkpoint folder)."""
+        if not path_exists(self.spark, self.path("_assigned")):
+            return self._empty(ASSIGNED).select("epoch", "batch_id")
+        rows = self.spark.read.schema(ASSIGNED).parquet(self.path("_assigned"))
+        return rows.filter(F.col("stream") == stream).select("epoch", "batch_id")
+
+    def batch_for_epoch(self, stream: str, epoch: int) -> int:
+        """The staging batch of a stream's micro-batch: the same one for a retry, and nobody else's."""
+        known = self.stream_batches(stream).filter(F.col("epoch") == epoch).agg(F.min("batch_id")).first()[0]
+        if known is not None:
+            return known
+        batch_id = self.next_batch_id()
+        record = self.spark.createDataFrame([(stream, epoch)], "stream string, epoch long")
+        record.coalesce(1).write.mode("overwrite").parquet(f"{self.path('_assigned')}/batch_id={batch_id}")
+        return batch_id
 
     def stg_logs(self) -> DataFrame:
         """All committed staging rows, in the ``stg_logs`` layout."""

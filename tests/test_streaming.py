@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from eventmart.plans.mart_jobs import daily_load
 from eventmart.plans.warehouse import Warehouse
 from eventmart.streaming import jobs as J
 from eventmart.streaming import sources as SRC
@@ -30,8 +31,8 @@ def test_inbox_is_staged_once_across_restarts(spark, scratch):
     def stream():
         return SRC.inbox_lines(spark, inbox, "*.jsonl", max_files=1)
 
-    J.ingest_inbox_stream(stream(), wh, ck, 1, stop_at_epoch=1)
-    rows = J.ingest_inbox_stream(stream(), wh, ck, 1).collect()
+    J.ingest_inbox_stream(stream(), wh, ck, stop_at_epoch=1)
+    rows = J.ingest_inbox_stream(stream(), wh, ck).collect()
     assert sorted((r["file_path"], r["line_no"], r["user_id"]) for r in rows) == [
         ("a.jsonl", 1, "u1"), ("a.jsonl", 4, "u1"), ("b.jsonl", 1, "u2"),
     ]
@@ -40,7 +41,7 @@ def test_inbox_is_staged_once_across_restarts(spark, scratch):
     # A new file at an already taken path is skipped; a new path is taken.
     _write(f"{inbox}/a.jsonl", [GOOD % (9, 9)], base + 120)
     _write(f"{inbox}/c.jsonl", [GOOD % (4, 4)], base + 180)
-    rows = J.ingest_inbox_stream(stream(), wh, ck, 1).collect()
+    rows = J.ingest_inbox_stream(stream(), wh, ck).collect()
     assert sorted(r["user_id"] for r in rows) == ["u1", "u1", "u2", "u4"]
 
 
@@ -63,11 +64,11 @@ def test_pipeline_stages_then_loads(spark, scratch):
     _write(f"{inbox}/b.jsonl", [GOOD % (1, 3)], base + 60)
     wh = Warehouse(spark, f"{scratch}/wh")
     ck = f"{scratch}/wh/_streams/inbox"
-    first = J.run_pipeline(SRC.inbox_lines(spark, inbox, "*.jsonl"), wh, ck, 1, datetime(2025, 6, 2))
+    first = J.run_pipeline(SRC.inbox_lines(spark, inbox, "*.jsonl"), wh, ck, datetime(2025, 6, 2))
     facts = first.facts.collect()
     assert sorted(r["user_id"] for r in facts) == ["u1", "u1", "u2"]
     assert sorted(r["fact_key"] for r in facts) == [1, 2, 3]
-    again = J.run_pipeline(SRC.inbox_lines(spark, inbox, "*.jsonl"), wh, ck, 1, datetime(2025, 6, 3))
+    again = J.run_pipeline(SRC.inbox_lines(spark, inbox, "*.jsonl"), wh, ck, datetime(2025, 6, 3))
     assert again.facts.count() == 0
 
 
@@ -79,3 +80,22 @@ def test_batch_inbox_readers(spark, scratch):
     _write(f"{scratch}/arrays/d.json", ["[", GOOD % (3, 3), "]"], 0)
     content = read_inbox_arrays(spark, f"{scratch}/arrays").first()["content"]
     assert content.startswith("[") and "u3" in content
+
+
+def test_daily_load_and_inbox_share_a_warehouse(spark, scratch):
+    """Batches staged by either keep their rows, whichever runs first."""
+    _write(f"{scratch}/inbox/a.jsonl", [GOOD % (1, 1)], datetime(2025, 6, 1).timestamp())
+    wh = Warehouse(spark, f"{scratch}/wh")
+
+    def deliver(file_id, user):
+        row = (file_id, f"{file_id}.json", datetime(2025, 6, 1), f"[{GOOD % (user, 5)}]")
+        files = spark.createDataFrame([row], "file_id long, file_path string, arrived_at timestamp_ntz, content string")
+        return daily_load(wh, files, datetime(2025, 6, 2)).facts.count()
+
+    def drain():
+        lines = SRC.inbox_lines(spark, f"{scratch}/inbox", "*.jsonl")
+        return J.run_pipeline(lines, wh, f"{scratch}/wh/_streams/inbox", datetime(2025, 6, 2)).facts.count()
+
+    assert [deliver(1, 7), drain(), drain(), deliver(2, 8)] == [1, 1, 0, 1]
+    assert sorted(r["user_id"] for r in wh.stg_logs().collect()) == ["u1", "u7", "u8"]
+    assert wh.table("fact_user_actions").count() == 3
