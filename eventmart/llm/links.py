@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from eventmart.runtime import reliable_checkpoint
 
 
+def _total(edges: DataFrame) -> tuple:
+    """A count and sum that differ when the edges do."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node reaches: ``node``, ``component``.
 
@@ -17,6 +22,7 @@ def components(links: DataFrame) -> DataFrame:
     No node's neighbours are gathered in one place.
     """
     edges = reliable_checkpoint(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    total = _total(edges)
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -24,8 +30,7 @@ def components(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         new = reliable_checkpoint(small.union(least.select("a", F.col("m").alias("b"))).where("a <> b").distinct())
-        totals = [df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first() for df in (edges, new)]
-        edges = new
-        if totals[0] == totals[1]:
+        edges, last, total = new, total, _total(new)
+        if last == total:
             break
     return edges.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -4,23 +4,23 @@
    them stands for it from here on.
 2. Classes meet in tiles: a tile holds sets with equal minima under several hash functions.  A pair at
    the threshold shares one of its :data:`TILES` tiles but for a chance below one in a billion.
-3. A class is first compared with one other of its tiles.  This links most of a group of near copies to
+3. A class is first compared with a few pivots of its tiles.  This links most of a group of near copies to
    one another without forming its pairs.
 4. In tiles whose classes are still apart, sets of like size are compared by bitmaps: bit ``h`` of a set's map
    is the parity of its shingles that hash to ``h``, so the number of differing bits is at most the number of
    differing shingles, which bounds the overlap from above.
 5. Pairs within the bound are compared exactly, by intersecting the sorted sets: first the likeliest few of
-   each set, then, among classes that are still apart, ever more until none is left.
+   each set, then, among classes that are still apart, all others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.llm.links import components
@@ -31,8 +31,8 @@ from eventmart.sources.tables import read_table
 SHINGLE = 4
 PERCENT = 85
 TILES, ROWS = 32, 4  # at a likeness of 0.85: (1 - 0.85**4)**32 = 6e-11
-TOGETHER = 256  # sets that are compared with one other set, or with each other, in one task
-FIRST_ROUNDS = 2
+PIVOTS = 2  # members of a tile that all others are compared with first
+TOGETHER = 2048  # sets whose bitmaps are compared with each other in one task
 FIRST_PARTNERS = 4  # likeliest partners of a set that are compared first
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, TILES * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -76,43 +76,39 @@ def _described(docs: DataFrame, size: int) -> DataFrame:
             for i, each in _sets(batch["text"].tolist(), size):
                 same = mix(each ^ np.uint64(0x5851F42D4C957F2D)).sum() if len(each) else 0
                 key = f"{int(each.sum()) % 2**64:x}-{int(same) % 2**64:x}-{len(each)}"
-                rows.append((batch["doc_id"][i], len(each), key, _tiles(each) if len(each) else [], _parity(each) if len(each) else b""))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "tiles", "parity"])
+                rows.append((batch["doc_id"][i], len(each), key, _tiles(each) if len(each) else []))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "tiles"])
 
-    return docs.mapInPandas(describe, "doc_id long, n_shingles long, set_key string, tiles array<long>, parity binary")
+    return docs.mapInPandas(describe, "doc_id long, n_shingles long, set_key string, tiles array<long>")
 
 
-def _shared_tiles(tiles: DataFrame, turn: int) -> DataFrame:
-    """``tiles`` (``tile``, ``id``, ``part``) without those whose members already belong together.
+def _likely_partners(met: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of each class with the :data:`PIVOTS` tile pivots that it shares most tiles with."""
+    pivots = met.select(F.col("id").alias("a"), "weight", F.explode("pivots").alias("b")).where("a <> b")
+    counted = pivots.groupBy("a", "b").agg(F.sum("weight").alias("count"))  # a class has at most TILES * PIVOTS of them
+    ranked = counted.groupBy("a").agg(F.sort_array(F.collect_list(F.struct("count", "b")), asc=False).alias("ranked"))
+    return ranked.select("a", F.explode(F.slice("ranked.b", 1, PIVOTS)).alias("b"))
 
-    ``pivot`` is one member of the tile, another one each ``turn``.
-    """
-    apart = tiles.groupBy("tile").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "part")).alias("pivot"))
-    return tiles.join(apart.where("low <> high").select("tile", "pivot"), "tile")
+
+def _open_tiles(met: DataFrame, parts: DataFrame) -> DataFrame:
+    """Members (``tile``, ``id``, ``n_shingles``, ``part``) of the tiles whose members do not all belong together yet."""
+    part = F.coalesce("component", "id")
+    members = met.join(parts.withColumnRenamed("node", "id"), "id", "left").select("tile", "id", "n_shingles", part.alias("part"))
+    apart = members.groupBy("tile").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
+    return members.join(apart.select("tile"), "tile")
 
 
 def _near(sizes_a, sizes_b, percent: int):
     """The fewest shared shingles of two sets at the threshold."""
-    return -(-percent * (sizes_a + sizes_b) // (100 + percent))
+    total = percent * (sizes_a + sizes_b)
+    return F.ceil(total / (100 + percent)) if isinstance(total, Column) else -(-total // (100 + percent))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the ``pairs`` (``a``, ``b``) whose sets reach the threshold.
-
-    The pairs of one ``b`` are dealt to several tasks, each with its own copy of ``b``'s set.
-    """
-    groups = pairs.groupBy("b").agg(F.ceil(F.count("*") / TOGETHER).alias("n"))
-    dealt = pairs.join(groups, "b").withColumn("deal", F.pmod(F.xxhash64("a"), "n")).drop("n")
-    one = dealt.select("b", "deal").distinct().select("b", "deal", F.col("b").alias("id"))
-    rows = dealt.select("b", "deal", F.col("a").alias("id")).union(one).join(sets, "id")
-
-    def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        each = {i: np.frombuffer(s, "<u8") for i, s in zip(group["id"], group["shingles"], strict=True)}
-        other = each.pop(key[0])
-        linked = [i for i, s in each.items() if len(np.intersect1d(s, other, assume_unique=True)) >= _near(len(s), len(other), percent)]
-        return pd.DataFrame({"a": linked, "b": key[0]}, dtype="int64")
-
-    return rows.groupBy("b", "deal").applyInPandas(compare, "a long, b long")
+    """Those of the ``pairs`` (``a``, ``b``) whose sets reach the threshold."""
+    one, other = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in ("a", "b"))
+    shared = F.size(F.array_intersect("set_a", "set_b"))
+    return pairs.join(one, "a").join(other, "b").where(shared >= _near(F.size("set_a"), F.size("set_b"), percent)).select("a", "b")
 
 
 def _folded(maps: np.ndarray, width: int) -> np.ndarray:
@@ -120,21 +116,22 @@ def _folded(maps: np.ndarray, width: int) -> np.ndarray:
     return maps if maps.shape[-1] == width else maps[..., :width] ^ maps[..., width:]
 
 
-def _within_bound(members: DataFrame, percent: int, most: int) -> DataFrame:
+def _within_bound(members: DataFrame, percent: int, most: int | None) -> DataFrame:
     """Pairs (``a``, ``b``) of a tile that are still apart and that sizes and bitmaps do not rule out.
 
-    Each set gets its ``most`` likeliest partners by bitmap; ``cut`` tells that it has more.  Sets of the part
-    with most members look for none, as those of all other parts do.  A tile with many members is cut into
+    Each set gets its ``most`` likeliest partners by bitmap, or all; ``cut`` tells that it has more.  Sets of the
+    part with most members look for none, as those of all other parts do.  A tile with many members is cut into
     blocks, and each pair of blocks is a task of its own.
     """
-    blocks = members.groupBy("tile").agg(F.ceil(F.count("*") / (8 * TOGETHER)).alias("n"))
+    blocks = members.groupBy("tile").agg(F.ceil(F.count("*") / TOGETHER).alias("n"))
     own = F.pmod(F.xxhash64("id"), "n")
     dealt = members.join(blocks, "tile").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
     dealt = dealt.select("tile", "id", "part", "n_shingles", "parity", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
-    def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+    def compare(key: tuple, group: pa.Table) -> pa.Table:
         ids, parts, sizes, own = (group[c].to_numpy() for c in ("id", "part", "n_shingles", "own"))
-        maps = [np.frombuffer(p, "<u8") for p in group["parity"]]
+        one_block = key[1].as_py() == key[2].as_py()
+        maps = [np.frombuffer(p, "<u8") for p in group["parity"].to_pylist()]
         widths = np.array([len(m) for m in maps])
         tables = {w: np.flatnonzero(widths == w) for w in np.unique(widths).tolist()}
         tables = {w: (at, np.stack([maps[i] for i in at])) for w, at in tables.items()}
@@ -147,7 +144,7 @@ def _within_bound(members: DataFrame, percent: int, most: int) -> DataFrame:
                     continue
                 at, table = tables[width]
                 fit = (parts[at] != parts[i]) & (100 * np.minimum(sizes[at], sizes[i]) >= percent * np.maximum(sizes[at], sizes[i]))
-                near = np.flatnonzero(fit & (own[at] != own[i]) if key[1] != key[2] else fit)
+                near = np.flatnonzero(fit if one_block else fit & (own[at] != own[i]))
                 shared = min(width, widths[i])
                 differ = np.bitwise_count(_folded(table[near], shared) ^ _folded(maps[i], shared)).sum(1, dtype=np.int64)
                 partners.append(at[near])
@@ -156,10 +153,11 @@ def _within_bound(members: DataFrame, percent: int, most: int) -> DataFrame:
             partners, room = partners[room >= 0], room[room >= 0]
             for j in partners[np.argsort(-room, kind="stable")[:most]]:
                 pair = max(ids[i], ids[j]), min(ids[i], ids[j])
-                found[pair] = found.get(pair, False) or len(partners) > most
-        return pd.DataFrame([(*pair, cut) for pair, cut in found.items()], columns=["a", "b", "cut"]).astype({"a": "int64", "b": "int64", "cut": bool})
+                found[pair] = found.get(pair, False) or (most is not None and len(partners) > most)
+        a, b = zip(*found, strict=True) if found else ((), ())
+        return pa.table({"a": pa.array(a, "int64"), "b": pa.array(b, "int64"), "cut": pa.array(found.values(), "bool")})
 
-    pairs = dealt.groupBy("tile", "low", "high").applyInPandas(compare, "a long, b long, cut boolean")
+    pairs = dealt.groupBy("tile", "low", "high").applyInArrow(compare, "a long, b long, cut boolean")
     return pairs.groupBy("a", "b").agg(F.max("cut").alias("cut"))
 
 
@@ -173,44 +171,35 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, shingle: int = SHING
     """
     named = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     described = reliable_checkpoint(_described(named, shingle))
-    classes = described.where("doc_id is not null and n_shingles > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("id")
-    )
-    ones = described.join(classes, ["set_key"]).where("doc_id = id").dropDuplicates(["id"])
+    alike = [F.first(c).alias(c) for c in ("n_shingles", "tiles")]  # equal sets have equal tiles
+    classes = described.where("doc_id is not null and n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("id"), *alike)
+    ones = classes.dropDuplicates(["id"])
     tiles = ones.select("id", "n_shingles", F.explode("tiles").alias("tile"))
-    crowded = tiles.groupBy("tile").count().where("count > 1")
-    met = reliable_checkpoint(tiles.join(crowded.select("tile"), "tile"))
+    pivots = F.array(*[F.min(F.struct(F.xxhash64("id", F.lit(i)), "id"))["id"] for i in range(PIVOTS)])
+    members = [F.count("*").alias("members"), *[F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"same{i}") for i in range(2)]]
+    crowded = tiles.groupBy("tile").agg(*members, pivots.alias("pivots")).where("members > 1")
+    # near copies meet in many tiles: of those with the same members, one is kept and counts for all
+    kept = crowded.groupBy("members", "same0", "same1").agg(F.min("tile").alias("tile"), F.count("*").alias("weight"), F.first("pivots").alias("pivots"))
+    met = reliable_checkpoint(tiles.join(kept.select("tile", "weight", "pivots"), "tile"))
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(batch["doc_id"][i], each.astype("<u8").tobytes()) for i, each in _sets(batch["text"].tolist(), shingle)]
-            yield pd.DataFrame(rows, columns=["id", "shingles"])
+            rows = [(batch["doc_id"][i], each.view(np.int64), _parity(each)) for i, each in _sets(batch["text"].tolist(), shingle)]
+            yield pd.DataFrame(rows, columns=["id", "shingles", "parity"])
 
     texts = named.join(met.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    sets = reliable_checkpoint(texts.mapInPandas(packed, "id long, shingles binary").dropDuplicates(["id"]))
-
-    parts, most = None, FIRST_PARTNERS
-    for turn in count():
-        own = met.withColumn("part", F.col("id")) if parts is None else met.join(
-            parts.withColumnRenamed("node", "id"), "id", "left"
-        ).withColumn("part", F.coalesce("component", "id")).drop("component")
-        open_tiles = _shared_tiles(own, turn)
-        if turn < FIRST_ROUNDS:
-            other = open_tiles.where("part <> pivot.part").groupBy(F.col("id").alias("a"), F.col("pivot.id").alias("b")).count()
-            pairs = other.groupBy("a").agg(F.max(F.struct("count", "b")).alias("best")).select("a", "best.b")
-        else:
-            members = open_tiles.drop("pivot").join(ones.select("id", "parity"), "id")
-            pairs = reliable_checkpoint(_within_bound(members, percent, most))
+    sets = reliable_checkpoint(texts.mapInPandas(packed, "id long, shingles array<long>, parity binary").dropDuplicates(["id"]))
+
+    parts = components(_verified(_likely_partners(met), sets, percent))
+    for most in (FIRST_PARTNERS, None):
+        members = _open_tiles(met, parts).join(sets.select("id", "parity"), "id")
+        pairs = reliable_checkpoint(_within_bound(members, percent, most))
         links = reliable_checkpoint(_verified(pairs.select("a", "b"), sets, percent))
-        if parts is None:
-            parts = components(links)
-        elif not links.isEmpty():  # what belongs together already counts as linked to its smallest member
+        if not links.isEmpty():  # what belongs together already counts as linked to its smallest member
             parts = components(links.union(parts.select("node", "component")))
-        if turn >= FIRST_ROUNDS:
-            if pairs.where("cut").isEmpty():
-                break
-            most *= 64
-    joined = described.join(classes, "set_key", "left").join(parts.withColumnRenamed("node", "id"), "id", "left")
+        if pairs.where("cut").isEmpty():
+            break
+    joined = described.join(classes.select("set_key", "id"), "set_key", "left").join(parts.withColumnRenamed("node", "id"), "id", "left")
     own_id = F.when(F.col("n_shingles") > 0, F.coalesce("component", "id")).otherwise(F.col("doc_id"))
     return joined.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), own_id).alias("component_id"))
 
