@@ -153,13 +153,10 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "card": (r"(?<!\d)(?:\d{12,19}|\d{4}(?:[ -]\d{4}){2,3}(?:[ -]\d{1,3})?)(?!\d)", _card),
 }
 _PATTERNS = [(kind, re.compile(pattern)) for kind, (pattern, _) in KINDS.items()]
-_WORTH_A_LOOK = re.compile(r"\d\d|@|(?i:password=)")
 
 
 def pseudonymise(text: str, key: bytes) -> tuple[str, int]:
     """The text with every recognised value replaced, and how many there were."""
-    if not _WORTH_A_LOOK.search(text):
-        return text, 0
     found = [
         (match.start(), rank, match.end(), new)
         for rank, (kind, pattern) in enumerate(_PATTERNS)
