@@ -8,12 +8,16 @@ Every window is looked up by an anchor, a block of half its length: of the block
 with the smallest hash.  Equal windows have equal anchors, and neighbouring windows mostly share one, so
 they travel to the same task as one run.  There windows are compared by a 64-bit hash besides the anchor's
 own, and the smallest document id of each is found.
+
+A block that very many documents hold would bring all of them to one task.  A sample shows which blocks are
+common; these are anchors only of windows without any other block.  Such windows are copies of few texts, so
+each chunk of documents settles its own repeats among them and sends on the earliest.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,8 +29,13 @@ from eventmart.sources.tables import read_table
 
 WINDOW = 50
 SHARE_BYTES = 8_000_000  # text whose windows one task compares
+SAMPLED = 1024  # one document in so many is searched for common blocks
+COMMON = 8  # so often the sample holds a common block
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _LAST = np.uint64(2**64 - 1)
+_LATE = np.uint64(2**63)  # ranks from here on are those of common blocks
+
+SPAN = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("n_windows", "<i4")])
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -39,47 +48,118 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return least
 
 
-def anchored_runs(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all windows, and for each run of windows with one anchor: first window, anchor, first word."""
+def common_blocks(docs: DataFrame, blocks: Callable[[list[str]], np.ndarray]) -> np.ndarray:
+    """The sorted hashes of blocks that a sample of ``docs`` holds often; ``blocks`` hashes those of some texts.
+
+    Any list gives the same repeats, it only has to be the same for all documents.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = batch["text"].tolist()
+            for piece in chunks(texts):
+                found, times = np.unique(blocks(texts[piece]), return_counts=True)
+                yield pd.DataFrame({"block": found.view(np.int64), "times": times})
+
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).select("text")
+    counted = sample.mapInPandas(count, "block long, times long").groupBy("block").agg(F.sum("times").alias("times"))
+    found = counted.where(F.col("times") >= COMMON).select("block").toPandas()
+    return np.sort(found["block"].to_numpy(np.int64).view(np.uint64))
+
+
+def anchor_ranks(blocks: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The order in which blocks become anchors: by hash, common ones last."""
+    ranks = blocks >> np.uint64(1)
+    if len(common):
+        ranks[common[np.minimum(np.searchsorted(common, blocks), len(common) - 1)] == blocks] |= _LATE
+    return ranks
+
+
+def is_common(anchors: np.ndarray) -> np.ndarray:
+    return anchors >= _LATE
+
+
+def earliest(hashes: np.ndarray, anchors: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each window the least place of all windows equal to it."""
+    order = np.argsort(hashes)
+    new = np.ones(len(order), bool)
+    new[1:] = (hashes[order][1:] != hashes[order][:-1]) | (anchors[order][1:] != anchors[order][:-1])
+    edges = np.flatnonzero(new)
+    least = np.empty(len(order), np.int64)
+    if len(order):
+        least[order] = np.repeat(np.minimum.reduceat(places[order], edges), np.diff(np.append(edges, len(order))))
+    return least
+
+
+def anchored_windows(words: Words, window: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, hash and anchor of every window."""
     at, hashes = words.windows(window)
     block = (window + 1) // 2
     places, blocks = words.windows(block)
     spread = np.full(len(words.starts), _LAST)
-    spread[places] = blocks
-    anchors = sliding_minimum(spread, window - block + 1)[at]
+    spread[places] = anchor_ranks(blocks, common)
+    return at, hashes, sliding_minimum(spread, window - block + 1)[at]
+
+
+def runs_of(at: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index and length of each run of neighbouring places with equal values in ``same``."""
     new = np.ones(len(at), bool)
-    new[1:] = (anchors[1:] != anchors[:-1]) | (at[1:] != at[:-1] + 1)
+    new[1:] = np.diff(at) != 1
+    for values in same:
+        new[1:] |= values[1:] != values[:-1]
     first = np.flatnonzero(new)
-    return hashes, first, anchors[first], at[first]
+    return first, np.diff(np.append(first, len(at)))
 
 
 def _dealt(docs: DataFrame, window: int, shares: int) -> DataFrame:
-    """The windows of all documents, packed by chunk of documents and share of the anchors."""
+    """The windows of all documents, packed by chunk of documents and share of the anchors.
+
+    Repeats that a chunk has settled itself come without hashes, as ``settled`` runs.
+    """
+    common = common_blocks(docs, lambda texts: split_words(texts).windows((window + 1) // 2)[1])
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts, ids = batch["text"].tolist(), batch["doc_id"].to_numpy(np.int64)
             for piece in chunks(texts):
                 words = split_words(texts[piece])
-                hashes, first, anchors, starts = anchored_runs(words, window)
+                at, hashes, anchors = anchored_windows(words, window, common)
+                own = ids[piece]
+                rows = []
+                late = np.flatnonzero(is_common(anchors))
+                if len(late):
+                    doc = np.searchsorted(words.first, at[late], side="right") - 1
+                    gone = late[own[doc] > earliest(hashes[late], anchors[late], own[doc])]
+                    first, sizes = runs_of(at[gone])
+                    doc = np.searchsorted(words.first, at[gone[first]], side="right") - 1
+                    settled = np.rec.fromarrays([own[doc], at[gone[first]] - words.first[doc], sizes], dtype=SPAN)
+                    rows.append((int(mix(own[:1].view(np.uint64))[0] % np.uint64(shares)), *[b""] * 5, settled.tobytes()))
+                    at, hashes, anchors = (np.delete(x, gone) for x in (at, hashes, anchors))
+                first, sizes = runs_of(at, anchors)
+                anchors, starts = anchors[first], at[first]
                 doc = np.searchsorted(words.first, starts, side="right") - 1
-                sizes = np.diff(np.append(first, len(hashes)))
                 share = (mix(anchors) % np.uint64(shares)).astype(np.int32)
                 order = np.argsort(share, kind="stable")
                 edges = np.flatnonzero(np.diff(share[order], prepend=-1))
-                rows = []
                 for runs in np.split(order, edges[1:]) if len(order) else []:
                     n = sizes[runs]
                     each = np.repeat(first[runs] - np.cumsum(n) + n, n) + np.arange(n.sum())
-                    columns = (hashes[each], ids[piece][doc[runs]], anchors[runs], starts[runs] - words.first[doc[runs]], n)
+                    columns = (hashes[each], own[doc[runs]], anchors[runs], starts[runs] - words.first[doc[runs]], n)
                     kinds = ("<u8", "<i8", "<u8", "<i4", "<i4")
-                    rows.append((int(share[runs[0]]), *(c.astype(k).tobytes() for c, k in zip(columns, kinds, strict=True))))
-                yield pd.DataFrame(rows, columns=["share", "hashes", "docs", "anchors", "starts", "sizes"])
+                    rows.append((int(share[runs[0]]), *(c.astype(k).tobytes() for c, k in zip(columns, kinds, strict=True)), b""))
+                yield pd.DataFrame(rows, columns=["share", "hashes", "docs", "anchors", "starts", "sizes", "settled"])
 
-    schema = "share int, hashes binary, docs binary, anchors binary, starts binary, sizes binary"
+    schema = "share int, hashes binary, docs binary, anchors binary, starts binary, sizes binary, settled binary"
     return docs.mapInPandas(pack, schema)
 
 
+def with_settled(group: pd.DataFrame, docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pd.DataFrame:
+    """The given runs of repeats and those that came settled: ``doc_id``, ``start``, ``n_windows``."""
+    settled = np.frombuffer(b"".join(group["settled"]), SPAN)
+    found = zip(SPAN.names, (docs, starts, sizes), strict=True)
+    return pd.DataFrame({name: np.concatenate([values, settled[name]]) for name, values in found})
+
+
 def _repeats(group: pd.DataFrame) -> pd.DataFrame:
     """Runs of windows that also start in an earlier document: ``doc_id``, ``start``, ``n_windows``."""
     read = lambda name, kind: np.frombuffer(b"".join(group[name]), kind)
@@ -87,19 +167,9 @@ def _repeats(group: pd.DataFrame) -> pd.DataFrame:
     run = np.repeat(np.arange(len(sizes)), sizes)
     docs, anchors = read("docs", "<i8")[run], read("anchors", "<u8")[run]
     place = read("starts", "<i4")[run] + np.arange(len(run)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    order = np.argsort(hashes)
-    new = np.ones(len(order), bool)
-    new[1:] = (hashes[order][1:] != hashes[order][:-1]) | (anchors[order][1:] != anchors[order][:-1])
-    edges = np.flatnonzero(new)
-    earliest = np.empty(len(order), np.int64)
-    earliest[order] = np.repeat(np.minimum.reduceat(docs[order], edges), np.diff(np.append(edges, len(order))))
-    gone = np.flatnonzero(docs > earliest)
-    begins = np.ones(len(gone), bool)
-    begins[1:] = (np.diff(gone) != 1) | (run[gone][1:] != run[gone][:-1])
-    at = np.flatnonzero(begins)
-    return pd.DataFrame(
-        {"doc_id": docs[gone[at]], "start": place[gone[at]], "n_windows": np.diff(np.append(at, len(gone)))}
-    )
+    gone = np.flatnonzero(docs > earliest(hashes, anchors, docs))
+    first, n = runs_of(gone, run[gone])
+    return with_settled(group, docs[gone[first]], place[gone[first]], n)
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text: str = "text") -> DataFrame:
