@@ -6,6 +6,10 @@ a document with a smaller id, or further left in the same one) is removed; the f
 Windows are sent to tasks by an anchor, the short block inside them with the smallest hash, so equal windows
 meet and neighbouring ones travel together as one stretch of text.  A task first drops anchors that occur
 once, then compares the remaining windows by a 64-bit hash besides the anchor's own.
+
+Blocks that very many documents hold are anchors only of windows without any other block, so that they do not
+bring all these documents to one task.  Of the windows left with such an anchor, each chunk of documents
+settles its own repeats and sends on the earliest.
 """
 
 from __future__ import annotations
@@ -18,7 +22,16 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm.repeated_passages import sliding_minimum
+from eventmart.llm.repeated_passages import (
+    SPAN,
+    anchor_ranks,
+    common_blocks,
+    earliest,
+    is_common,
+    runs_of,
+    sliding_minimum,
+    with_settled,
+)
 from eventmart.llm.text_arrays import byte_windows, chunks, mix
 from eventmart.sources.tables import read_table
 
@@ -34,7 +47,18 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _dealt(docs: DataFrame, window: int, shares: int) -> DataFrame:
-    """The stretches of text around each anchor, packed by chunk of documents and share of the anchors."""
+    """The stretches of text around each anchor, packed by chunk of documents and share of the anchors.
+
+    Repeats that a chunk has settled itself come without text, as ``settled`` runs.
+    """
+
+    def blocks_of(texts: list[str]) -> np.ndarray:
+        encoded = [t.encode() for t in texts]
+        sizes = np.array([len(e) for e in encoded])
+        raw = np.frombuffer(b"".join(encoded), np.uint8)
+        return byte_windows(raw, BLOCK)[_ranges(np.cumsum(sizes) - sizes, np.maximum(0, sizes - BLOCK + 1))]
+
+    common = common_blocks(docs, blocks_of)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         squeeze = zstandard.ZstdCompressor(level=3)
@@ -48,8 +72,20 @@ def _dealt(docs: DataFrame, window: int, shares: int) -> DataFrame:
                 at = _ranges(offsets, np.maximum(0, sizes - window + 1))
                 if not len(at):
                     continue
-                blocks = byte_windows(raw, BLOCK)
+                own, rows = ids[piece], []
+                blocks = anchor_ranks(byte_windows(raw, BLOCK), common)
                 anchors = sliding_minimum(blocks, window - BLOCK + 1)[at]
+                late = np.flatnonzero(is_common(anchors))
+                if len(late):
+                    doc = np.searchsorted(offsets, at[late], side="right") - 1
+                    turn = np.argsort(np.argsort(own, kind="stable"))  # of each document in the order of the corpus
+                    place = (turn[doc] << 32) + at[late] - offsets[doc]
+                    gone = late[place > earliest(byte_windows(raw, window)[at[late]], anchors[late], place)]
+                    doc = np.searchsorted(offsets, at[gone], side="right") - 1
+                    first, n = runs_of(at[gone], doc)
+                    settled = np.rec.fromarrays([own[doc[first]], at[gone[first]] - offsets[doc[first]], n], dtype=SPAN)
+                    rows.append((int(mix(own[:1].view(np.uint64))[0] % np.uint64(shares)), *[b""] * 6, settled.tobytes()))
+                    at, anchors = np.delete(at, gone), np.delete(anchors, gone)
                 new = np.ones(len(at), bool)
                 new[1:] = (anchors[1:] != anchors[:-1]) | (np.diff(at) != 1) | np.isin(at[1:], offsets)
                 first = np.flatnonzero(new)
@@ -61,15 +97,14 @@ def _dealt(docs: DataFrame, window: int, shares: int) -> DataFrame:
                 share = (mix(anchor) % np.uint64(shares)).astype(np.int32)
                 order = np.argsort(share, kind="stable")
                 edges = np.flatnonzero(np.diff(share[order], prepend=-1))
-                rows = []
-                for runs in np.split(order, edges[1:]):
+                for runs in np.split(order, edges[1:]) if len(order) else []:
                     text = raw[_ranges(begin[runs], n[runs] + window - 1)].tobytes()
-                    columns = (ids[piece][doc[runs]], anchor[runs], begin[runs] - offsets[doc[runs]], n[runs], periodic[runs])
+                    columns = (own[doc[runs]], anchor[runs], begin[runs] - offsets[doc[runs]], n[runs], periodic[runs])
                     packed = (c.astype(k).tobytes() for c, k in zip(columns, ("<i8", "<u8", "<i4", "<i4", "?"), strict=True))
-                    rows.append((int(share[runs[0]]), squeeze.compress(text), *packed))
-                yield pd.DataFrame(rows, columns=["share", "stretches", "docs", "anchors", "starts", "sizes", "periodic"])
+                    rows.append((int(share[runs[0]]), squeeze.compress(text), *packed, b""))
+                yield pd.DataFrame(rows, columns=["share", "stretches", "docs", "anchors", "starts", "sizes", "periodic", "settled"])
 
-    schema = "share int, stretches binary, docs binary, anchors binary, starts binary, sizes binary, periodic binary"
+    schema = "share int, stretches binary, docs binary, anchors binary, starts binary, sizes binary, periodic binary, settled binary"
     return docs.mapInPandas(pack, schema)
 
 
@@ -82,6 +117,8 @@ def _repeats(group: pd.DataFrame, window: int) -> pd.DataFrame:
     keep = (times[kind] > 1) | read("periodic", "?")
     texts, at = [], 0
     for packed, own in zip(group["stretches"], group["sizes"], strict=True):
+        if not own:
+            continue
         own_sizes = np.frombuffer(own, "<i4") + window - 1
         kept = keep[at : at + len(own_sizes)]
         raw = np.frombuffer(unpack.decompress(packed), np.uint8)
@@ -89,7 +126,7 @@ def _repeats(group: pd.DataFrame, window: int) -> pd.DataFrame:
         at += len(own_sizes)
     docs, anchors, starts, sizes = (x[keep] for x in (docs, anchors, starts, sizes.astype(np.int64)))
     if not len(docs):
-        return pd.DataFrame({"doc_id": [], "start": [], "n_windows": []}, dtype="int64")
+        return with_settled(group, docs, starts, sizes)
     begins = np.cumsum(sizes + window - 1) - (sizes + window - 1)
     hashes = byte_windows(np.concatenate(texts), window)[_ranges(begins, sizes)]
     run = np.repeat(np.arange(len(sizes)), sizes)
@@ -98,17 +135,9 @@ def _repeats(group: pd.DataFrame, window: int) -> pd.DataFrame:
     rank = np.empty(len(docs), np.int64)
     rank[by_place] = np.cumsum(sizes[by_place]) - sizes[by_place]
     rank = rank[run] + place - starts[run]
-    order = np.argsort(hashes)
-    new = np.ones(len(order), bool)
-    new[1:] = (hashes[order][1:] != hashes[order][:-1]) | (anchors[run[order]][1:] != anchors[run[order]][:-1])
-    edges = np.flatnonzero(new)
-    earliest = np.empty(len(order), np.int64)
-    earliest[order] = np.repeat(np.minimum.reduceat(rank[order], edges), np.diff(np.append(edges, len(order))))
-    gone = np.flatnonzero(rank > earliest)
-    first = np.ones(len(gone), bool)
-    first[1:] = (np.diff(gone) != 1) | (run[gone][1:] != run[gone][:-1])
-    at = np.flatnonzero(first)
-    return pd.DataFrame({"doc_id": docs[run[gone[at]]], "start": place[gone[at]], "n_windows": np.diff(np.append(at, len(gone)))})
+    gone = np.flatnonzero(rank > earliest(hashes, anchors[run], rank))
+    first, n = runs_of(gone, run[gone])
+    return with_settled(group, docs[run[gone[first]]], place[gone[first]], n)
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text: str = "text") -> DataFrame:
