@@ -1,8 +1,8 @@
 """Licence notices in documents, found by a trained paragraph classifier.
 
 A paragraph (a line of text) is described by its words and word pairs.  A multinomial logistic regression
-tells licence families from ordinary text; it is trained on notices made from :data:`NOTICES` and on
-paragraphs of the corpus itself that share no long word run with any notice.  The class of ordinary text is
+tells licence families from ordinary text; it is trained on notices made from :data:`NOTICES`, on short
+mentions of the names in :data:`NAMES`, and on paragraphs of the corpus itself that share no long word run with any notice.  The class of ordinary text is
 calibrated on paragraphs that were kept out of training, by a second regression that turns the margin
 between the best family and ordinary text into a probability.  A prediction counts once its words are
 compared with the family's notices: at least :data:`CONFIRMED` of a notice's words must be there.
@@ -42,9 +42,23 @@ NOTICES = {
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
 }
+#: Names of each family in short mentions; the first is its SPDX identifier.
+NAMES = {
+    "Apache-2.0": ["Apache-2.0", "Apache License 2.0", "Apache"],
+    "MIT": ["MIT"],
+    "GPL-3.0": ["GPL-3.0", "GPLv3", "GNU GPL"],
+    "BSD-3-Clause": ["BSD-3-Clause", "BSD"],
+    "MPL-2.0": ["MPL-2.0", "Mozilla Public License"],
+    "CC-BY-4.0": ["CC-BY-4.0"],
+    "CC-BY-SA-4.0": ["CC-BY-SA-4.0"],
+    "CC-BY-NC-4.0": ["CC-BY-NC-4.0"],
+}
+MENTIONS = ["License: {}", "{}-licensed"]
+for _family, _names in NAMES.items():
+    NOTICES[_family].append(f"SPDX-License-Identifier: {_names[0]}")
 FAMILIES = ["none", *NOTICES]
 CONFIRMED = 0.8
-SAMPLE_PARAGRAPHS = 2000  # ordinary paragraphs for training and calibration
+SAMPLE_PARAGRAPHS = 10_000  # ordinary paragraphs for training and calibration
 NUM_FEATURES = 1 << 14
 
 
@@ -60,11 +74,12 @@ def paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
 
 def _notice_rows(spark: SparkSession) -> DataFrame:
     rows = [(FAMILIES.index(family), notice) for family, notices in NOTICES.items() for notice in notices]
+    rows += [(FAMILIES.index(family), said.format(name)) for family, names in NAMES.items() for name in names for said in MENTIONS]
     return spark.createDataFrame(rows, "label int, notice string")
 
 
 def _mentions_notice(line: Column) -> Column:
-    """Whether a line has two neighbouring words of some notice; no other line can be one."""
+    """Whether a line has two neighbouring words of some notice; such lines do not serve as ordinary text."""
     pairs = {
         (a, b)
         for notices in NOTICES.values()
@@ -114,15 +129,18 @@ class LicenceClassifier:
 
     def notices(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """Paragraphs taken for licence notices: ``doc_id``, ``paragraph``, ``family``, ``probability``, ``likeness``, ``confirmed``."""
-        lines = paragraphs(docs, key, text).where(_mentions_notice(F.col("line")))
+        lines = paragraphs(docs, key, text)
         probability = 1 / (1 + F.exp(-(F.col("margin") * self.slope + self.offset)))
         said = F.array(*[F.array(*[_words(F.lit(n)) for n in notices]) for notices in NOTICES.values()])
         own = _words(F.col("line"))
         shares = F.transform(F.element_at(said, F.col("place").cast("int")), lambda n: F.size(F.array_intersect(n, own)) / F.size(n))
+        # A plain filter would be moved below the scores and compute them several times for every line.
+        found = F.when(F.col("probability") >= 0.5, F.array(F.struct("place", "probability")))
+        scored = self._margins(lines).withColumn("probability", probability)
         return (
-            self._margins(lines)
-            .withColumn("probability", probability)
-            .where("probability >= 0.5")
+            scored.select("doc_id", "paragraph", "line", F.explode_outer(found).alias("found"))
+            .where("found is not null")
+            .select("doc_id", "paragraph", "line", "found.*")
             .withColumn("likeness", F.array_max(shares))
             .select(
                 "doc_id",
