@@ -13,7 +13,7 @@ shingles differ in few bits.  Fingerprints that differ in :data:`DISTANCE` bits
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
@@ -42,15 +42,13 @@ def simhash(text: str | None, size: int = SHINGLE) -> int:
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return 0
-    line = b" ".join(words)
-    ends = np.cumsum([len(w) + 1 for w in words]) - 1
-    begins = np.concatenate([[0], ends[:-1] + 1])
     n = max(1, len(words) - size + 1)
-    spans = list(zip(begins[:n].tolist(), ends[min(size, len(words)) - 1 :].tolist(), strict=True))
+    shingles = map(b" ".join, zip(*[words[i:] for i in range(size)], strict=False)) if len(words) >= size else [b" ".join(words)]
+    hashes = map(xxh64_intdigest, shingles, repeat(SEED))
     counts = np.zeros(64, np.int64)
     for i in range(0, n, TOGETHER):
-        hashes = np.array([xxh64_intdigest(line[a:b], SEED) for a, b in spans[i : i + TOGETHER]], np.uint64)
-        counts += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.int64)
+        some = np.fromiter(hashes, np.uint64, min(TOGETHER, n - i))
+        counts += np.unpackbits(some.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.uint32)
     return int(np.packbits(2 * counts > n, bitorder="little").view(np.int64)[0])
 
 
@@ -85,7 +83,8 @@ def near_fingerprints(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
     buckets = F.explode(F.array(*[F.struct(F.lit(i).alias("choice"), F.col("print").bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(masks)]))
     placed = prints.select("print", buckets.alias("bucket")).select("print", "bucket.*")
     bucket = ["choice", "bits"]
-    pivots = F.array(*[F.min(F.struct(F.xxhash64("print", F.lit(i)), "print"))["print"] for i in range(PIVOTS)])
+    orders = [F.xxhash64(F.lit(i)) for i in range(PIVOTS)]  # the bits that count as set when the least member is looked for
+    pivots = F.array(*[F.min(F.col("print").bitwiseXOR(order)).bitwiseXOR(order) for order in orders])
     crowded = placed.groupBy(*bucket).agg(F.min("print").alias("low"), F.max("print").alias("high"), pivots.alias("pivots"))
     met = reliable_checkpoint(placed.join(crowded.where("low <> high").select(*bucket, "pivots"), bucket))
 
