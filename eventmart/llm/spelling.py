@@ -3,11 +3,14 @@
 The words of a corpus form a trie, kept as a table of edges.  All words walk down it together, one letter a
 step, as rows (word, letters left, node); each step is a join of these rows with the edges of one level.  Where a word
 leaves its own path, it has used its one edit: another letter in place of its own, or its own letter left
-out.  From there on every letter must match.  Walks that end with a word have found a neighbour.  Every
-pair is found once, at the first letter in which its words differ.
+out.  From there on every letter must match.  Walks that end with a word have found a neighbour.
 
-An edge below which only one word is left holds the rest of that word and ends the walk, so there are only as many
-steps as two words have letters in common.
+Near the root almost every letter has an edge, so edits there would start many walks in vain.  Words are therefore also
+walked backwards, and each walk edits only the second half of its word: an edit in the first half is in the second half of the
+reversed word.  An edge below which only one word is left holds the rest of that word and ends the walk.
+
+A step costs about as much for one word as for many, so the few words of more than :data:`LONG` letters don't walk: two of them
+are neighbours if they are equal with one letter left out.
 """
 
 from __future__ import annotations
@@ -21,12 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.llm.text_arrays import chunks
+from eventmart.operators.keys import assign_dense_keys
 from eventmart.runtime import reliable_checkpoint
 
 LEAST_LETTERS = 7
 LEAST_COUNT = 2
 TIMES = 10  # a form is at least so many times as frequent as its variants
 SMALL_LEVEL = 100_000  # edges of a level that every task may hold
+LONG = 40  # letters that a word has at most to walk the trie
 STEPS = 8  # levels walked before the rows are written down
 
 
@@ -61,10 +66,11 @@ def _prefix(letters) -> F.Column:
 def _edges(words: DataFrame) -> DataFrame:
     """The trie below nodes with two words or more: ``level``, ``node``, ``letter``, ``child``; ``leaf`` and ``tail`` where one word is left.
 
-    A word ends with an empty letter.
+    A word ends with an empty letter.  It stands in the trie from the first level at which another one can be edited to it.
     """
     level = F.col("level")
-    steps = words.withColumn("level", F.explode(F.sequence(F.lit(0), F.length("word"))))
+    first = F.greatest(F.lit(0), F.floor((F.length("word") - 1) / 2)).cast("int")
+    steps = words.withColumn("level", F.explode(F.sequence(first, F.length("word"))))
     steps = steps.select("level", _prefix(level).alias("node"), F.substring("word", level + 1, F.lit(1)).alias("letter"), _prefix(level + 1).alias("child"), "id")
     edges = steps.groupBy("level", "node", "letter").agg(F.min("child").alias("child"), F.min("id").alias("leaf"), F.count("*").alias("words"))
     nodes = edges.groupBy("level", "node").agg(F.sum("words").alias("below")).where("below > 1")
@@ -75,7 +81,7 @@ def _edges(words: DataFrame) -> DataFrame:
 
 
 def _neighbours(words: DataFrame) -> DataFrame:
-    """Ids ``a`` and ``b`` of words one edit apart, each pair once."""
+    """Ids ``a`` and ``b`` of words that differ by one edit in their second half."""
     edges = reliable_checkpoint(_edges(words))
     sizes = {r["level"]: r["count"] for r in edges.groupBy("level").count().collect()}  # one row a letter
     walks = words.select(F.col("id").alias("a"), F.lit("").alias("rest"), F.lit(0).cast("long").alias("node"), F.lit(None).cast("long").alias("b")).where("false")
@@ -86,7 +92,8 @@ def _neighbours(words: DataFrame) -> DataFrame:
         edge = F.broadcast(edge) if small else edge
         own = F.substring("word", level + 1, 1)
         after = F.substring("word", F.lit(level + 2), F.length("word"))
-        here = words.where(F.length("word") > level).select(F.col("id").alias("a"), after.alias("rest"), _prefix(F.lit(level)).alias("node"), own.alias("own"))
+        edited = (F.length("word") > level) & (F.length("word") <= 2 * level + 1)
+        here = words.where(edited).select(F.col("id").alias("a"), after.alias("rest"), _prefix(F.lit(level)).alias("node"), own.alias("own"))
 
         # the word's own letter is left out, unless the next one is the same: then that one is
         without = here.where(F.substring("rest", 1, 1) != F.col("own")).select("a", "rest", "node", F.lit(None).cast("long").alias("b"))
@@ -117,6 +124,15 @@ def _roots(forms: DataFrame, most: int) -> DataFrame:
     return roots
 
 
+def _long_neighbours(words: DataFrame) -> DataFrame:
+    """Ids ``a`` and ``b`` of long words one edit apart: they are equal once a letter of either or both is left out."""
+    without = F.transform(F.sequence(F.lit(1), F.length("word")), lambda i: F.xxhash64(F.concat(F.substring("word", F.lit(1), i - 1), F.substring("word", i + 1, F.length("word")))))
+    keys = words.select("id", F.explode(F.array_distinct(F.array_append(without, F.xxhash64("word")))).alias("key"))
+    pairs = keys.withColumnRenamed("id", "a").join(keys.withColumnRenamed("id", "b"), "key").where("a < b").select("a", "b").distinct()
+    one, other = (words.select(F.col("id").alias(c), F.col("word").alias(f"word_{c}")) for c in ("a", "b"))
+    return pairs.join(one, "a").join(other, "b").where(F.levenshtein("word_a", "word_b", 1) == 1).select("a", "b")
+
+
 def spelling_variants(counts: DataFrame, least_letters: int = LEAST_LETTERS, least_count: int = LEAST_COUNT) -> DataFrame:
     """One row per word of ``counts`` (``word``, ``n``) with enough letters and occurrences in all.
 
@@ -126,17 +142,18 @@ def spelling_variants(counts: DataFrame, least_letters: int = LEAST_LETTERS, lea
     left out.
     """
     words = counts.where(F.length("word") >= least_letters).groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
-    words = reliable_checkpoint(words.withColumn("id", F.xxhash64("word")))
-    one, other = (words.select(F.col("id").alias(c), F.struct("n", "word").alias(f"word_{c}")) for c in ("a", "b"))
-    pairs = _neighbours(words.select("id", "word")).join(one, "a").join(other, "b")
-    pairs = pairs.where(F.levenshtein("word_a.word", "word_b.word", 1) == 1)
-    both = F.explode(F.array(F.struct(F.col("word_a").alias("x"), F.col("word_b").alias("y")), F.struct(F.col("word_b").alias("x"), F.col("word_a").alias("y"))))
-    near = pairs.select(both.alias("pair")).select("pair.x.word", F.struct((-F.col("pair.y.n")).alias("n"), "pair.y.word").alias("near"))
-    near = near.groupBy("word").agg(F.count("*").alias("n_near"), F.min("near").alias("best"))
-    rows = words.join(near, "word", "left").withColumn("form_n", -F.col("best.n"))
-    rows = rows.withColumn("form_n", F.when(F.col("form_n") >= TIMES * F.col("n"), F.col("form_n")))
-    rows = rows.withColumn("form", F.when(F.col("form_n").isNotNull(), F.col("best.word")))
-    rows = reliable_checkpoint(rows.select("word", "form", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), "form_n"))
+    # ids ascend from the most frequent word, so the least id of some words is the best form among them
+    words = reliable_checkpoint(assign_dense_keys(reliable_checkpoint(words), [F.desc("n"), F.asc("word")], "id", 0))
+    short = words.where(F.length("word") <= LONG).select("id", "word")
+    pairs = _neighbours(short).union(_neighbours(short.withColumn("word", F.reverse("word"))))
+    pairs = pairs.union(_long_neighbours(words.where(F.length("word") >= LONG)))
+    pairs = reliable_checkpoint(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    near = pairs.union(pairs.select("b", "a")).groupBy("a").agg(F.count("*").alias("n_near"), F.min("b").alias("best"))
+    best = words.select(F.col("id").alias("best"), F.col("word").alias("form"), F.col("n").alias("form_n"))
+    forms = near.join(words.select(F.col("id").alias("a"), "n"), "a").join(best, "best")
+    often = F.col("form_n") >= TIMES * F.col("n")
+    forms = forms.select(F.col("a").alias("id"), "n_near", F.when(often, F.col("form")).alias("form"), F.when(often, F.col("form_n")).alias("form_n"))
+    rows = words.join(forms, "id", "left").select("word", "form", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), "form_n")
+    rows = reliable_checkpoint(rows)
     roots = _roots(rows.where("form is not null"), rows.agg(F.max("n")).first()[0] or 0)
     return rows.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
-

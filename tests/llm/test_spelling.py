@@ -46,6 +46,8 @@ def test_variants(spark, small, monkeypatch):
         for _ in range(3):
             at, letter = rng.randrange(len(word)), rng.choice(["", "a", "é", "ÿ"])
             counts[word[:at] + letter + word[at + rng.randint(0, 1) :]] += rng.choice([1, 1, 2, 20])
+    for n in range(36, 46):
+        counts["ab" * (n // 2) + "c" * (n % 2)] += rng.choice([2, 40])
     counts["x" * 1500] += 2
     counts["y" + "x" * 1499] += 50
     rows = [(w, n - n // 2) for w, n in counts.items()] + [(w, n // 2) for w, n in counts.items()] + [(None, 9)]
