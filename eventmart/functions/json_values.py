@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 # JSON kinds as reported to users.
 OBJECT, ARRAY, STRING, NUMBER, BOOLEAN, NULL = "object", "array", "string", "number", "boolean", "null"
 
-# A JSON number as the grammar allows it; used to reject trailing text after a scalar.
-_END = "~end~"
+# Members of the object that a text is parsed in; its own text must not add or repeat any.
+_VALUE, _END = "~value~", "~end~"
 _JSON_WS = " \t\r\n"
 
 
@@ -58,19 +58,21 @@ def with_parsed(df: DataFrame, text_col: str, out: str) -> DataFrame:
     Both are NULL unless the whole text is one JSON value.  ``try_parse_json`` stops after the first
     complete value, so the text is parsed as a member of an object with a closing mark: text that ends early
     leaves out the mark, and text that goes on adds members.  The kind comes from the first character, which is
-    much cheaper than typing the whole parsed record.
+    much cheaper than typing the whole parsed record.  A key that an object repeats keeps its last value, which is a
+    setting of the session (``spark.sql.variant.allowDuplicateKeys``).
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     tmp_v = f"__{out}_v"
-    wrapped = F.concat(F.lit('{"v":'), F.col(text_col), F.lit(f',"{_END}":1}}'))
+    wrapped = F.concat(F.lit(f'{{"{_VALUE}":'), F.col(text_col), F.lit(f',"{_END}":1}}'))
     df = df.select("*", F.call_function("try_parse_json", wrapped).alias(tmp_v))
     members = F.call_function("try_variant_get", F.col(tmp_v), F.lit("$"), F.lit("map<string,variant>"))
-    whole = F.coalesce(F.array_sort(F.map_keys(members)) == F.array(F.lit("v"), F.lit(_END)), F.lit(False))
+    whole = F.coalesce(F.array_sort(F.map_keys(members)) == F.array(F.lit(_END), F.lit(_VALUE)), F.lit(False))
     keep = [c for c in df.columns if c != tmp_v]
     df = df.select("*", whole.alias("__whole"))
     first = kind_from_text(F.trim(F.col(text_col), F.lit(_JSON_WS)))
     return df.select(
         *keep,
-        F.when(F.col("__whole"), field(F.col(tmp_v), "v")).alias(out),
+        F.when(F.col("__whole"), field(F.col(tmp_v), _VALUE)).alias(out),
         F.when(F.col("__whole"), first).alias(f"{out}_kind"),
     )
 

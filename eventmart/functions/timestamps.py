@@ -27,13 +27,13 @@ _OFFSET = r"(?:Z|[+-]\d{2}(?::?\d{2})?)?"
 # The first field tags the date order: Y (year first), U (month/day/year, swapped when the first
 # number cannot be a month) or N (month name).
 _FORMATS = [
-    (r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:[.,](\d+))?)?" + _OFFSET + ")?$",
+    (r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:[.,](\d+))?)?" + _OFFSET + r")?\z",
      "Y|$1|$2|$3|$4|$5|$6|$7"),
-    (r"^(\d{4})/(\d{2})/(\d{2})$", "Y|$1|$2|$3||||"),
-    (r"^(\d{4})(\d{2})(\d{2})$", "Y|$1|$2|$3||||"),
-    (r"^(\d{2})/(\d{2})/(\d{4})(?: (\d{2}):(\d{2})(?::(\d{2})(?:[.,](\d+))?)?)?$",
-     "U|$3|$1|$2|$4|$5|$6|$7"),
-    (r"^([A-Za-z]+)\.? (\d{1,2}),? (\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2})(?:[.,](\d+))?)?)?$",
+    (r"^(\d{4})/(\d{2})/(\d{2})\z", "Y|$1|$2|$3||||"),
+    (r"^(\d{4})(\d{2})(\d{2})\z", "Y|$1|$2|$3||||"),
+    (r"^(\d{2})/(\d{2})/(\d{4})(?: (\d{2}):(\d{2}):(\d{2}))?\z",
+     "U|$3|$1|$2|$4|$5|$6|"),
+    (r"^([A-Za-z]+) (\d{1,2}),? (\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2})(?:[.,](\d+))?)?)?\z",
      "N|$3|$1|$2|$4|$5|$6|$7"),
 ]
 
@@ -82,7 +82,7 @@ def timestamp_from_parts(parts: Column) -> Column:
         .otherwise(first.try_cast("int"))
     )
     day = F.when(swap, first).otherwise(second).try_cast("int")
-    seconds = F.concat(sec, F.lit("."), frac6).cast("decimal(8,6)")
+    seconds = F.concat(sec, F.lit("."), frac6).try_cast("decimal(8,6)")
     ok = (hour < 24) & (minute < 60) & (sec.try_cast("int") < 60)
     ts = F.call_function("try_make_timestamp_ntz", year.try_cast("int"), month, day, hour, minute, seconds)
     return F.when(ok, ts)

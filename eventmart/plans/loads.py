@@ -110,6 +110,7 @@ def load_marts(
     )
     facts = keyed.select(*LOAD_OUTPUT)
 
+    held_back_rows = wh.write_held_back(load_id, held_back)
     wh.write_load_part(load_id, "dim_users", new_users)
     if stop_after == "dim_users":
         raise StopAfter("dim_users")
@@ -149,6 +150,7 @@ def load_marts(
         "max_action_key": max(starts["action_key"], tops[1] or 0),
         "max_fact_key": max(fact_start, tops[2] or 0),
         "null_fact_rows": null_fact_rows,
+        "held_back_rows": held_back_rows,
     }
     wh.commit_load(load_id, loaded_at, batches, counts)
     report = dict(counts, load_id=load_id, batches=batches, dq_status="warn" if null_fact_rows else "pass")

@@ -10,7 +10,11 @@ Layout under ``root`` (all Parquet unless noted):
 * ``dim_users/load_id=L``, ``dim_actions/load_id=L``, ``fact_user_actions/load_id=L``
                                 rows added by mart load L
 * ``loaded_batches/load_id=L``  batches that load L recorded as loaded
+* ``held_back/load_id=L``       staging rows that load L found too long for the marts
 * ``_loads/load_id=L``          commit record of load L, written last
+* ``versions/T/version=V``      mart table T as a repair rewrote it
+* ``_versions/T/version=V``     commit record of that version: the last load it includes, written last
+* ``runs/load_id=L``            what the daily run that ended with load L did
 
 Plain Parquet has no transactions, ``UPDATE`` or identity columns, so:
 
@@ -63,6 +67,7 @@ LOAD_COMMIT = T.StructType(
         T.StructField("max_action_key", T.LongType()),
         T.StructField("max_fact_key", T.LongType()),
         T.StructField("null_fact_rows", T.LongType()),
+        T.StructField("held_back_rows", T.LongType()),
     ]
 )
 REJECTS = T.StructType(
@@ -90,10 +95,13 @@ class Warehouse:
     """Staging and marts kept in ``root``, optionally layered over the tables in ``base_dir``.
 
     ``base_marts=False`` ignores the marts of ``base_dir`` (staging is still read from it), which is
-    how a rebuild from scratch starts.
+    how a rebuild from scratch starts.  ``base_names`` maps marts to tables of ``base_dir`` with other names.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base_dir: str | None = None, base_marts: bool = True):
+    def __init__(
+        self, spark: SparkSession, root: str, base_dir: str | None = None, base_marts: bool = True, base_names: dict[str, str] | None = None
+    ):
+        self.base_names = base_names or {}
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_dir = base_dir
@@ -231,9 +239,12 @@ class Warehouse:
         return self.spark.read.schema(LOAD_COMMIT).parquet(self.path("_loads"))
 
     def last_load_commit(self):
-        """The commit record of the latest load (key maxima, null-key count), or None."""
+        """The commit record of the latest load (key maxima, null-key count).
+
+        None without a load, or when a mart was rewritten since, as the record no longer describes the marts then.
+        """
         loads = self.committed_loads()
-        if not loads:
+        if not loads or any(self.last_version(n)[1] >= loads[-1] for n in ("dim_users", "dim_actions", "fact_user_actions")):
             return None
         return self.load_commits().filter(F.col("load_id") == loads[-1]).first()
 
@@ -254,13 +265,62 @@ class Warehouse:
         return rows.filter(F.col("load_id").isin(ids)).select(*schema.fieldNames())
 
     def table(self, name: str) -> DataFrame:
-        """A mart as readers see it: the base table plus every committed load."""
+        """A mart as readers see it: its last version, or else the base table, plus every load committed since."""
         parts = []
-        if self.base_marts:
-            parts.append(read_table(self.spark, self.base_dir, name))
-        parts.append(self.own_rows(name))
+        version, included = self.last_version(name)
+        if version:
+            parts.append(self.spark.read.schema(S.TABLE_SCHEMAS[name]).parquet(f"{self.path('versions')}/{name}/version={version}"))
+        elif self.base_marts:
+            parts.append(read_table(self.spark, self.base_dir, self.base_names.get(name, name)))
+        parts.append(self.own_rows(name, [load for load in self.committed_loads() if load > included]))
         return _union(parts, self._empty(S.TABLE_SCHEMAS[name]))
 
+    def last_version(self, name: str) -> tuple[int, int]:
+        """The last rewritten version of mart ``name`` and the last load that it includes; (0, -1) without one."""
+        versions = _partition_ids(self.spark, f"{self.path('_versions')}/{name}", "version")
+        if not versions:
+            return 0, -1
+        record = self.spark.read.schema("load_id long").parquet(f"{self.path('_versions')}/{name}/version={versions[-1]}")
+        return versions[-1], record.first()["load_id"]
+
+    def replace_table(self, name: str, rows: DataFrame) -> None:
+        """Write mart ``name`` anew as ``rows``.
+
+        Readers see the old rows until the commit record is written, and only the new ones from then on.  The files of older
+        versions stay for readers that have begun with them.
+        """
+        version = self.last_version(name)[0] + 1
+        included = max([0] + self.committed_loads())
+        rows.select(*S.TABLE_SCHEMAS[name].fieldNames()).write.mode("overwrite").parquet(f"{self.path('versions')}/{name}/version={version}")
+        record = self.spark.createDataFrame([(included,)], "load_id long").coalesce(1)
+        record.write.mode("overwrite").parquet(f"{self.path('_versions')}/{name}/version={version}")
+
+    def held_back(self) -> DataFrame:
+        """Rows that committed loads held back because a value is too long for the marts, with their ``load_id``."""
+        schema = _with_column(S.STG_LOGS, "load_id")
+        loads = self.committed_loads()
+        if not loads or not path_exists(self.spark, self.path("held_back")):
+            return self._empty(schema)
+        return self.spark.read.schema(schema).parquet(self.path("held_back")).filter(F.col("load_id").isin(loads))
+
+    def write_held_back(self, load_id: int, rows: DataFrame) -> int:
+        """Write the rows that load ``load_id`` holds back, and count them; a retry replaces them."""
+        path = f"{self.path('held_back')}/load_id={load_id}"
+        rows.select(*S.STG_LOGS.fieldNames()).write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(S.STG_LOGS).parquet(path).count()
+
+    def record_run(self, load_id: int, report: dict, schema: str) -> None:
+        """Record what a daily run did, under the load that ended it."""
+        record = self.spark.createDataFrame([report], schema).coalesce(1)
+        record.write.mode("overwrite").parquet(f"{self.path('runs')}/load_id={load_id}")
+
+    def runs(self, schema: str) -> DataFrame:
+        """The recorded daily runs."""
+        if not path_exists(self.spark, self.path("runs")):
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).parquet(self.path("runs"))
+        return rows.drop("load_id")
+
     def write_load_part(self, load_id: int, name: str, rows: DataFrame) -> None:
         """Write load ``load_id``'s rows of mart ``name``; a retry replaces them."""
         cols = S.TABLE_SCHEMAS[name].fieldNames()
@@ -268,7 +328,7 @@ class Warehouse:
 
     def commit_load(self, load_id: int, loaded_at: datetime, batches: list[int], counts: dict) -> None:
         """Record load ``load_id`` as complete; from now on readers see its rows."""
-        fields = ["new_users", "new_actions", "new_facts", "max_user_key", "max_action_key", "max_fact_key", "null_fact_rows"]
+        fields = ["new_users", "new_actions", "new_facts", "max_user_key", "max_action_key", "max_fact_key", "null_fact_rows", "held_back_rows"]
         record = self.spark.createDataFrame(
             [(load_id, loaded_at, batches, *[int(counts.get(f, 0)) for f in fields])], LOAD_COMMIT
         )

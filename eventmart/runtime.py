@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +77,36 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(p_src, p_dst))
 
 
+def empty_files(spark: SparkSession, path: str) -> list[tuple[str, datetime]]:
+    """Files without content below ``path``, which Spark's readers pass over, and when they were written."""
+    p, fs = _hadoop_path(spark, path)
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        status = files.next()
+        if status.getLen() == 0 and status.getPath().getName()[0] not in "._":
+            written = datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
+            found.append((status.getPath().toString(), written))
+    return found
+
+
+def move_file(spark: SparkSession, src: str, root: str, target_root: str) -> None:
+    """Move a file from somewhere below ``root`` to the same place below ``target_root``.
+
+    A name that is taken there gets a number.  A file that is gone already was moved by an earlier attempt.
+    """
+    source, fs = _hadoop_path(spark, src)
+    base, _ = _hadoop_path(spark, root)
+    below = fs.makeQualified(base).toUri().relativize(fs.makeQualified(source).toUri()).getPath()
+    place, n = f"{target_root}/{below}", 0
+    while path_exists(spark, place):
+        n += 1
+        place = f"{target_root}/{below}.{n}"
+    target, _ = _hadoop_path(spark, place)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(source, target) and fs.exists(source):
+        raise OSError(f"cannot move {src} to {place}")
+
+
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, known_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when its row count is at most ``max_rows``.
 

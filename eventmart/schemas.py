@@ -38,6 +38,8 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "dim_actions": DIM_ACTIONS,
     "fact_user_actions": FACT_USER_ACTIONS,
     "loaded_batches": LOADED_BATCHES,
+    "merged_users": DIM_USERS,
+    "merged_facts": FACT_USER_ACTIONS,
     "log_lines": LOG_LINES,
     "log_files": LOG_FILES,
 }

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.functions import json_values as jv
-from eventmart.runtime import fence, spread
+from eventmart.runtime import empty_files, fence, path_exists, spread
 
 EMPTY, MALFORMED, RECORDS = "empty", "malformed_file", "records"
 
@@ -83,7 +83,15 @@ def read_inbox_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_inbox_arrays(spark: SparkSession, path: str) -> DataFrame:
-    """JSON-array files under ``path`` as ``(file_path, content)`` rows, one per file."""
-    return spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("content")
-    )
+    """JSON-array files under ``path`` as deliveries: ``file_id``, ``file_path``, ``arrived_at``, ``content``.
+
+    The id names the file and its modification time, so a new file at an old path is a new delivery.  Files without
+    content count; a folder that doesn't exist has none.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "file_id string, file_path string, arrived_at timestamp_ntz, content string")
+    raw = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    files = raw.select("path", F.col("modificationTime").cast("timestamp_ntz").alias("written"), F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
+    blank = spark.createDataFrame(empty_files(spark, path), "path string, written timestamp_ntz").withColumn("content", F.lit(""))
+    named = F.concat("path", F.lit("@"), F.col("written").cast("string")).alias("file_id")
+    return files.union(blank).select(named, F.col("path").alias("file_path"), F.col("written").alias("arrived_at"), "content")

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["stg_logs", "dim_users", "dim_actions", "fact_user_actions", "loaded_batches", "log_files", "log_lines"]
+TABLES = ["stg_logs", "dim_users", "dim_actions", "fact_user_actions", "loaded_batches", "log_files", "log_lines", "merged_users", "merged_facts"]
 
 
 def norm(v):

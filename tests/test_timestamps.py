@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventmart.functions import json_values as jv
-from eventmart.functions.timestamps import normalize_timestamp
+from eventmart.functions.timestamps import normalize_timestamp, parse_timestamp_text
 
 CASES = [
     ('"2024-03-01T10:00:00"', datetime(2024, 3, 1, 10)),
@@ -56,3 +56,8 @@ def test_formats(spark, zone):
             assert got[i] == want, f"{text}: {got[i]} != {want}"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+@pytest.mark.parametrize("text", ["2025-06-01\n", "2025-06-01 10:00:00\n", "June. 5 2025", "06/01/2025 10:00", "20250601\n", "June 5, 2025\n"])
+def test_text_that_only_looks_like_a_time(spark, text):
+    assert spark.createDataFrame([(text,)], "t string").select(parse_timestamp_text(F.col("t"))).first()[0] is None
