@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventmart.operators.sessions import SESSION_GAP_SECONDS, hour_bucket
 from eventmart.runtime import sized_broadcast
 
 
@@ -182,3 +183,26 @@ def view_click_purchase_funnel(valid: DataFrame) -> DataFrame:
         F.count("c").alias("clickers"),
         F.count("b").alias("buyers"),
     )
+
+
+def action_transitions(valid: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Which action a user takes after which within a session: how often, by how many users and how soon.
+
+    Repeated facts are one step.  A user's steps are ordered by time and action within each hour, and only the last step of an
+    hour is carried over to the next one, so a busy user's events are spread over many tasks.
+    """
+    steps = valid.select("user_id", F.struct("event_timestamp", "action_type").alias("step")).distinct()
+    steps = steps.withColumn("bucket", hour_bucket(F.col("step.event_timestamp")))
+    before = F.lag("step").over(Window.partitionBy("user_id", "bucket").orderBy("step"))
+    hours = steps.groupBy("user_id", "bucket").agg(F.max("step").alias("last"))
+    hours = hours.select("user_id", "bucket", F.lag("last").over(Window.partitionBy("user_id").orderBy("bucket")).alias("carried"))
+    same_hour = F.col("h.user_id").eqNullSafe(F.col("s.user_id")) & (F.col("h.bucket") == F.col("s.bucket"))
+    pairs = steps.withColumn("before", before).alias("s").join(hours.alias("h"), same_hour)
+    pairs = pairs.select("s.user_id", "step", F.coalesce("before", "carried").alias("before"))
+    pairs = pairs.withColumn("micros", F.timestamp_diff("MICROSECOND", F.col("before.event_timestamp"), F.col("step.event_timestamp")))
+    pairs = pairs.where(F.col("micros") <= gap_seconds * 1_000_000)
+    found = pairs.groupBy(F.col("before.action_type").alias("from_action"), F.col("step.action_type").alias("to_action")).agg(
+        F.count("*").alias("transitions"), F.count_distinct("user_id").alias("users"), (F.avg("micros") / 1_000_000).alias("avg_seconds")
+    )
+    share = F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_action"))
+    return found.select("from_action", "to_action", "transitions", "users", share.alias("share"), "avg_seconds")

@@ -6,11 +6,13 @@ partial aggregates, not rows.  Lags are ``load_ts - timestamp`` in seconds with
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.operators.sessions import seconds_between
-from eventmart.runtime import reliable_checkpoint, sized_broadcast
+from eventmart.runtime import lit_ntz, reliable_checkpoint, sized_broadcast
 
 
 def lag_seconds() -> F.Column:
@@ -34,6 +36,18 @@ def batch_audit(stg_logs: DataFrame, loaded_batches: DataFrame) -> DataFrame:
     )
 
 
+def backlog_age(stg_logs: DataFrame, loaded_batches: DataFrame, as_of: datetime) -> DataFrame:
+    """Batches with pending rows: how many, since when, and the seconds that they have waited at ``as_of``.
+
+    ``recorded`` tells rows that a load left behind from a batch that no load has taken.
+    """
+    waiting = stg_logs.filter(F.col("is_processed").eqNullSafe(False)).groupBy("batch_id")
+    waiting = waiting.agg(F.count("*").alias("n_pending"), F.min("load_ts").alias("staged_since"))
+    known = loaded_batches.select("batch_id", F.lit(True).alias("recorded")).distinct()
+    waited = seconds_between(F.col("staged_since"), lit_ntz(as_of)).alias("wait_seconds")
+    return waiting.join(known, "batch_id", "left").select("batch_id", "n_pending", "staged_since", waited, F.coalesce("recorded", F.lit(False)).alias("recorded"))
+
+
 def reconcile_staging_facts(stg_logs: DataFrame, facts: DataFrame) -> DataFrame:
     staged = stg_logs.groupBy("batch_id").agg(
         F.count_if(F.col("is_processed").eqNullSafe(True)).alias("staged_processed"),

@@ -7,6 +7,8 @@ views named like the tables); the tests compare the two.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -299,6 +301,23 @@ def sample_staging_rows(spark: SparkSession, d: str, fraction: float = 0.01, see
     return U.sample_rows(_t(spark, d, "stg_logs"), fraction, seed)
 
 
+ACTION_TRANSITIONS_SQL = f"""
+WITH v AS ({_VALID_BOTH_SQL}),
+steps AS (SELECT DISTINCT user_id, event_timestamp AS t, action_type AS a FROM v),
+pairs AS (SELECT user_id, a AS from_action, LEAD(a) OVER w AS to_action, epoch_us(LEAD(t) OVER w) - epoch_us(t) AS us
+          FROM steps WINDOW w AS (PARTITION BY user_id ORDER BY t, a)),
+counts AS (SELECT from_action, to_action, COUNT(*) AS transitions, COUNT(DISTINCT user_id) AS users, AVG(us) / 1e6 AS avg_seconds
+           FROM pairs WHERE us <= 1800000000 GROUP BY from_action, to_action)
+SELECT from_action, to_action, transitions, users,
+       transitions / SUM(transitions) OVER (PARTITION BY from_action) AS share, avg_seconds FROM counts
+"""
+
+
+def action_transitions(spark: SparkSession, d: str) -> DataFrame:
+    """Which action users take next within a session, how often and how soon."""
+    return A.action_transitions(_valid(spark, d, with_actions=True))
+
+
 # -- audits ------------------------------------------------------------------------------------------
 
 BATCH_AUDIT_SQL = """
@@ -317,6 +336,19 @@ def batch_audit(spark: SparkSession, d: str) -> DataFrame:
     return U.batch_audit(_t(spark, d, "stg_logs"), _t(spark, d, "loaded_batches"))
 
 
+STAGING_BACKLOG_AGE_SQL = """
+SELECT batch_id, COUNT(*) AS n_pending, MIN(load_ts) AS staged_since,
+       (epoch_us(TIMESTAMP '2025-07-03 02:00:00') - epoch_us(MIN(load_ts))) / 1e6 AS wait_seconds,
+       batch_id IN (SELECT batch_id FROM loaded_batches) AS recorded
+FROM stg_logs WHERE is_processed = false GROUP BY batch_id
+"""
+
+
+def staging_backlog_age(spark: SparkSession, d: str, as_of: datetime = datetime(2025, 7, 3, 2)) -> DataFrame:
+    """How long each pending staging batch has waited, and whether its load was recorded."""
+    return U.backlog_age(_t(spark, d, "stg_logs"), _t(spark, d, "loaded_batches"), as_of)
+
+
 RECONCILE_STAGING_FACTS_SQL = """
 WITH s AS (SELECT batch_id, COUNT(*) FILTER (WHERE is_processed) AS staged_processed,
                   COUNT(*) FILTER (WHERE is_processed = false) AS staged_pending,
