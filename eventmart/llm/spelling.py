@@ -60,7 +60,7 @@ def word_counts(docs: DataFrame, least_letters: int = LEAST_LETTERS, key: str =
 
 
 def _prefix(letters) -> F.Column:
-    return F.xxhash64(F.substring("word", F.lit(1), letters))
+    return F.xxhash64("backwards", F.substring("word", F.lit(1), letters))
 
 
 def _edges(words: DataFrame) -> DataFrame:
@@ -71,17 +71,19 @@ def _edges(words: DataFrame) -> DataFrame:
     level = F.col("level")
     first = F.greatest(F.lit(0), F.floor((F.length("word") - 1) / 2)).cast("int")
     steps = words.withColumn("level", F.explode(F.sequence(first, F.length("word"))))
-    steps = steps.select("level", _prefix(level).alias("node"), F.substring("word", level + 1, F.lit(1)).alias("letter"), _prefix(level + 1).alias("child"), "id")
-    edges = steps.groupBy("level", "node", "letter").agg(F.min("child").alias("child"), F.min("id").alias("leaf"), F.count("*").alias("words"))
+    steps = steps.select("level", _prefix(level).alias("node"), F.substring("word", level + 1, F.lit(1)).alias("letter"), _prefix(level + 1).alias("child"), "backwards", "id")
+    edges = steps.groupBy("level", "node", "letter").agg(F.min("child").alias("child"), F.min("id").alias("leaf"), F.first("backwards").alias("backwards"), F.count("*").alias("words"))
     nodes = edges.groupBy("level", "node").agg(F.sum("words").alias("below")).where("below > 1")
     edges = edges.join(nodes, ["level", "node"]).withColumn("leaf", F.when(F.col("words") == 1, F.col("leaf")))
-    tails = words.select(F.col("id").alias("leaf"), "word")
-    edges = edges.join(tails, "leaf", "left")
+    tails = words.select(F.col("id").alias("leaf"), "backwards", "word")
+    edges = edges.join(tails, ["leaf", "backwards"], "left")
     return edges.select("level", "node", "letter", "child", "leaf", F.substring("word", level + 2, F.length("word")).alias("tail"))
 
 
 def _neighbours(words: DataFrame) -> DataFrame:
-    """Ids ``a`` and ``b`` of words that differ by one edit in their second half."""
+    """Ids ``a`` and ``b`` of words one edit apart."""
+    ways = F.array(F.struct(F.lit(False).alias("backwards"), "word"), F.struct(F.lit(True).alias("backwards"), F.reverse("word").alias("word")))
+    words = words.select("id", F.inline(ways))
     edges = reliable_checkpoint(_edges(words))
     sizes = {r["level"]: r["count"] for r in edges.groupBy("level").count().collect()}  # one row a letter
     walks = words.select(F.col("id").alias("a"), F.lit("").alias("rest"), F.lit(0).cast("long").alias("node"), F.lit(None).cast("long").alias("b")).where("false")
@@ -145,8 +147,7 @@ def spelling_variants(counts: DataFrame, least_letters: int = LEAST_LETTERS, lea
     # ids ascend from the most frequent word, so the least id of some words is the best form among them
     words = reliable_checkpoint(assign_dense_keys(reliable_checkpoint(words), [F.desc("n"), F.asc("word")], "id", 0))
     short = words.where(F.length("word") <= LONG).select("id", "word")
-    pairs = _neighbours(short).union(_neighbours(short.withColumn("word", F.reverse("word"))))
-    pairs = pairs.union(_long_neighbours(words.where(F.length("word") >= LONG)))
+    pairs = _neighbours(short).union(_long_neighbours(words.where(F.length("word") >= LONG)))
     pairs = reliable_checkpoint(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     near = pairs.union(pairs.select("b", "a")).groupBy("a").agg(F.count("*").alias("n_near"), F.min("b").alias("best"))
     best = words.select(F.col("id").alias("best"), F.col("word").alias("form"), F.col("n").alias("form_n"))
