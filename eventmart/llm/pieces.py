@@ -198,6 +198,7 @@ def encode_documents(docs: DataFrame, model_path: str, text: str = "text") -> Da
 
     made = ["ids", "piece_ends", "decoded"]
     kept = [c for c in docs.columns if c not in made]
+    source = "_" * max(map(len, [*docs.columns, ""])) + "source"  # longer than any column of docs
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(name)
@@ -205,7 +206,7 @@ def encode_documents(docs: DataFrame, model_path: str, text: str = "text") -> Da
             for at in range(0, batch.num_rows, TOGETHER):  # ids take several times the room of their text
                 part = batch.slice(at, TOGETHER)
                 ids, ends, decoded = [], [], []
-                for value in part.column("_source").to_pylist():
+                for value in part.column(source).to_pylist():
                     own, spans = encoder.encode(value or "")
                     ids.append(np.array(own, np.int32))
                     ends.append(spans[:, 1].astype(np.int32))
@@ -215,7 +216,7 @@ def encode_documents(docs: DataFrame, model_path: str, text: str = "text") -> Da
 
     schema = docs.select(*[docs[f"`{c}`"] for c in kept]).schema
     schema = schema.add("ids", ArrayType(IntegerType())).add("piece_ends", ArrayType(IntegerType())).add("decoded", "string")
-    return docs.select(*[docs[f"`{c}`"] for c in kept], docs[text].alias("_source")).mapInArrow(encoded, schema)
+    return docs.select(*[docs[f"`{c}`"] for c in kept], docs[text].alias(source)).mapInArrow(encoded, schema)
 
 
 def encoding_digests(docs: DataFrame, model_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:

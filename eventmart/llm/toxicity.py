@@ -6,8 +6,8 @@ toxic words of those documents, and the field is fitted to these tagged words.
 each word's probability; a document's score is a logistic function of the largest and of the summed
 probability, weighted to the share of toxic documents among all labelled ones.
 
-Training uses a sample of bounded size (:data:`SAMPLE_DOCS` of each class, :data:`SAMPLE_CHARS` of each
-text), which the driver holds.  Scoring reads every whole text.
+Training uses the whole texts of a bounded number of labelled documents (:data:`SAMPLE_DOCS` of each class),
+which the driver holds.  Scoring reads every whole text.
 """
 
 from __future__ import annotations
@@ -17,18 +17,19 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from heapq import nsmallest
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from eventmart.sources.tables import read_table
 
 SAMPLE_DOCS = {1: 2500, 0: 5000}
-SAMPLE_CHARS = 20_000
-SEGMENT = 48  # words of a training sequence
-MAX_SEGMENTS = 2000
+SEGMENT = 48  # most words of a training sequence
+AROUND = 4  # plain words before and after a telling one in its sequence
 KNOWN_WORDS = 200_000  # words that a task keeps before it starts afresh
 CELLS = 1_500_000  # words times documents that are tagged at once
 
@@ -124,7 +125,8 @@ def _telling_features(texts: list[str], toxic: list[int]) -> set[str]:
     sizes = [0, 0]
     for text, label in zip(texts, toxic, strict=True):
         words = _WORD.findall(text)
-        runs = sorted({hash(tuple(words[i : i + 4])) for i in range(max(1, len(words) - 3))})[:4]
+        distinct = {" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))}
+        runs = nsmallest(4, map(xxh64_intdigest, distinct))
         if not seen.isdisjoint(runs):
             continue
         seen.update(runs)
@@ -146,38 +148,59 @@ def _telling_features(texts: list[str], toxic: list[int]) -> set[str]:
     return found
 
 
+def _segments(traits: list[tuple[int, ...]]) -> Iterator[tuple[tuple[int, ...], ...]]:
+    """Cut a text, given by the features of its words, into sequences: each telling word with those around it, and the rest."""
+    begin = 0
+    while begin < len(traits):
+        telling = next((i for i in range(begin, len(traits)) if traits[i]), len(traits) + AROUND)
+        plain = max(begin, telling - AROUND)
+        for i in range(begin, plain, SEGMENT):
+            yield tuple(traits[i : min(i + SEGMENT, plain)])
+        begin = end = plain
+        last = telling
+        while end < min(len(traits), begin + SEGMENT) and end - last <= AROUND:
+            last = end if traits[end] else last
+            end += 1
+        if end > begin:
+            yield tuple(traits[begin:end])
+        begin = end
+
+
 def fit_tagger(texts: list[str], toxic: list[int], class_weights: tuple[float, float] = (1.0, 1.0), rounds: int = 120) -> Tagger:
     """Fit tagger and document score to labelled texts (1: toxic)."""
     names = sorted(_telling_features(texts, toxic))
     number = {f: i for i, f in enumerate(names)}
-    segments: list[tuple[list[list[int]], list[int]]] = []
+    # Most segments equal many others; equal ones are fitted once, with their number as weight.
+    numbers: Counter[tuple[tuple[tuple[int, ...], ...], int]] = Counter()
+    known: dict[str, tuple[int, ...]] = {}
     for text, label in zip(texts, toxic, strict=True):
         words = _WORD.findall(text)
-        traits = [[number[f] for f in word_features(w) if f in number] for w in words]
-        spans = [range(i, min(i + SEGMENT, len(words))) for i in range(0, len(words), SEGMENT)]
-        telling = [s for s in spans if any(traits[i] for i in s)]
-        for span in (telling or spans)[:3]:
-            segments.append(([traits[i] for i in span], [int(label and bool(traits[i])) for i in span]))
-    segments = sorted(segments[:: max(1, len(segments) // MAX_SEGMENTS)], key=lambda s: -len(s[0]))
+        for word in words:
+            if word not in known:
+                known[word] = tuple(number[f] for f in word_features(word) if f in number)
+        for segment in _segments([known[w] for w in words]):
+            numbers[segment, label] += 1
+    segments = sorted(numbers, key=lambda s: (-len(s[0]), s))
     weights, bias, pairs = np.zeros(len(names) + 1), -4.0, np.zeros((2, 2))
     if segments:
         longest = len(segments[0][0])
         traits = np.full((longest, len(segments), 4), len(names))
         tags = np.zeros((longest, len(segments)))
         real = np.zeros((longest, len(segments)), bool)
-        for s, (each, said) in enumerate(segments):
-            real[: len(said), s] = True
-            tags[: len(said), s] = said
+        for s, (each, label) in enumerate(segments):
+            real[: len(each), s] = True
+            tags[: len(each), s] = [label and bool(ids) for ids in each]
             for t, ids in enumerate(each):
                 traits[t, s, : len(ids)] = ids
         active, next_real = real.sum(1), real[1:]
-        total = real.sum()
+        times = np.array([numbers[s] for s in segments], float)
+        total = (real * times).sum()
         moments = [np.zeros(len(names) + 6), np.zeros(len(names) + 6)]
         for i in range(1, rounds + 1):  # gradient ascent with momentum on the penalised likelihood
             odds = np.where(real, np.exp(np.minimum(30, bias + weights[traits].sum(2))), 1.0)
             step = np.exp(pairs)
             ahead, behind, p = _forward_backward(odds, active, step)
-            off = np.where(real, tags - p, 0.0)
+            off = np.where(real, tags - p, 0.0) * times
             gradient = np.zeros(len(names) + 6)
             gradient[: len(names) + 1] = np.bincount(traits.ravel(), np.repeat(off.ravel(), 4), len(names) + 1)
             gradient[len(names)] = 0
@@ -187,7 +210,7 @@ def fit_tagger(texts: list[str], toxic: list[int], class_weights: tuple[float, f
             joint = first[:, None] * step[:, :, None, None] * second[None]
             joint /= joint.sum((0, 1))
             seen = np.stack([1 - tags, tags])
-            gradient[-4:] = ((seen[:, None, :-1] * seen[None, :, 1:] - joint) * next_real).sum((2, 3)).ravel()
+            gradient[-4:] = ((seen[:, None, :-1] * seen[None, :, 1:] - joint) * next_real * times).sum((2, 3)).ravel()
             gradient[: len(names)] -= 0.5 * weights[:-1]
             gradient[-4:] -= 0.5 * pairs.ravel()
             gradient /= total
@@ -225,8 +248,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Tagger:
         for label, most in SAMPLE_DOCS.items()
     ]
     chosen = parts[0].union(parts[1]).select("doc_id", "toxic").distinct()  # a few thousand rows at most
-    short = docs.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text")).where("text is not null")
-    rows = sorted(tuple(r) for r in short.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").collect())
+    known = docs.select("doc_id", "text").where("text is not null")
+    rows = sorted(tuple(r) for r in known.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").collect())
     taken = Counter(r[2] for r in rows)
     weights = tuple(sizes.get(label, 0) / max(1, taken[label]) for label in (0, 1))
     return fit_tagger([r[1] for r in rows], [r[2] for r in rows], weights)
