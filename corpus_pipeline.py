@@ -22,7 +22,8 @@ NEAR_COPY_PERCENT, NEAR_COPY_SHINGLE = 80, 5
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose toxicity is below :data:`TOXIC`; the labels of ``sf_dir`` train the scorer."""
     tagger = toxicity.train(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return toxicity.score_documents(docs, tagger).where(F.col("toxicity") < TOXIC).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")  # columns named like the scores stay as they are
+    return toxicity.score_documents(rows, tagger).where(F.col("toxicity") < TOXIC).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +40,11 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Exchange personal data for pseudonyms of the same format; ``n_chars`` follows the text."""
-    changed = pseudonyms.pseudonymise_documents(docs)
+    """Exchange personal data for pseudonyms of the same format; ``n_chars`` follows the text.
+
+    The environment variable ``PSEUDONYM_KEY`` holds the key.
+    """
+    changed = pseudonyms.pseudonymise_documents(docs, pseudonyms.configured_key())
     return changed.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
