@@ -159,3 +159,9 @@ def test_members_of_held_back_rows_are_still_added(spark, scratch):
     assert sorted(r["action_type"] for r in result.new_actions.collect()) == ["click", "view"]
     assert [r["user_id"] for r in result.facts.collect()] == ["u_ok"]
     assert result.held_back.count() == 2
+
+
+def test_few_new_members_are_keyed_in_one_task(spark):
+    keyed = assign_dense_keys(spark.range(20), ["id"], "k", 5)
+    assert keyed.rdd.getNumPartitions() == 1
+    assert sorted(tuple(r) for r in keyed.collect()) == [(i, i + 6) for i in range(20)]
