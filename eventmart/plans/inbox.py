@@ -15,7 +15,7 @@ from eventmart import schemas as S
 from eventmart.plans.loads import load_marts
 from eventmart.plans.staging import stage_files
 from eventmart.plans.warehouse import Warehouse
-from eventmart.runtime import move_file
+from eventmart.runtime import move_files
 from eventmart.sources.deliveries import read_inbox_arrays
 
 RUN = (
@@ -40,8 +40,8 @@ def run_inbox_day(wh: Warehouse, inbox: str, folder: str, archive: str, run_date
         staged, rejected = run.counts["staged_rows"], run.counts["rejected_rows"] - malformed
         counts = {"files": fresh.count(), "malformed_files": malformed, "records": staged + rejected, "staged": staged, "rejected": rejected}
     done = files.join(wh.taken_deliveries(), taken, "left_semi").select("file_path")
-    for row in done.toLocalIterator():  # the names of one day's files
-        move_file(wh.spark, row["file_path"], inbox, archive)
+    names = (row["file_path"] for row in done.toLocalIterator())  # those of one day's files
+    move_files(wh.spark, names, inbox, archive)
     loaded = load_marts(wh, run_ts).report
     report = {"run_date": run_date, **counts, "held_back": loaded["held_back_rows"]}
     report |= {"new_users": loaded["new_users"], "new_actions": loaded["new_actions"], "facts": loaded["new_facts"]}

@@ -14,6 +14,7 @@ from eventmart.plans import repairs
 from eventmart.plans.inbox import RUN, run_inbox_day
 from eventmart.plans.loads import load_marts
 from eventmart.plans.warehouse import Warehouse
+from eventmart.runtime import move_files
 from eventmart.sources.tables import read_table
 
 T0 = datetime(2025, 7, 3, 3)
@@ -49,6 +50,17 @@ def test_daily_runs(spark, scratch):
     assert wh.runs(RUN).count() == 4 and wh.table("fact_user_actions").count() == 4
 
 
+def test_many_files_move_at_once(spark, scratch):
+    names = [f"{day}/{i}.json" for day in "ab" for i in range(3)]
+    for name in [f"in/{n}" for n in names] + ["out/a/0.json"]:
+        (Path(scratch) / name).parent.mkdir(parents=True, exist_ok=True)
+        (Path(scratch) / name).write_text(name)
+    move_files(spark, [f"file:{scratch}/in/{n}" for n in [*names, "a/gone.json"]], f"{scratch}/in", f"{scratch}/out")
+    assert not [p for p in (Path(scratch) / "in").rglob("*") if p.is_file() and p.name[0] != "."]
+    moved = {str(p.relative_to(f"{scratch}/out")): p.read_text() for p in (Path(scratch) / "out").rglob("*.json*") if p.name[0] != "."}
+    assert moved == {n: f"in/{n}" for n in names} | {"a/0.json": "out/a/0.json", "a/0.json.1": "in/a/0.json"}
+
+
 def test_long_rows_are_held_back_once(spark, scratch, tables):
     wh = Warehouse(spark, f"{scratch}/wh", base_dir=tables)
     report = load_marts(wh, T0).report
