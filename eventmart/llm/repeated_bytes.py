@@ -4,8 +4,10 @@ A window is a string of 100 bytes inside one document.  Every byte of a window t
 a document with a smaller id, or further left in the same one) is removed; the first occurrence stays.
 
 Windows are sent to tasks by an anchor, the short block inside them with the smallest hash, so equal windows
-meet and neighbouring ones travel together as one stretch of text.  A task first drops anchors that occur
-once, then compares the remaining windows by a 64-bit hash besides the anchor's own.
+meet and neighbouring ones travel together as one stretch of text.  First only a 64-bit hash of each stretch
+travels: all windows of a stretch that occurs earlier as a whole are repeats.  Text follows for one stretch of
+each kind, and only where different ones share an anchor; their windows are compared one by one, by a 64-bit
+hash besides the anchor's own.
 
 Blocks that very many documents hold are anchors only of windows without any other block, so that they do not
 bring all these documents to one task.  Of the windows left with such an anchor, each chunk of documents
@@ -32,12 +34,13 @@ from eventmart.llm.repeated_passages import (
     sliding_minimum,
     with_settled,
 )
-from eventmart.llm.text_arrays import byte_windows, chunks, mix
+from eventmart.llm.text_arrays import byte_ranges, byte_windows, chunks, mix
 from eventmart.sources.tables import read_table
 
 WINDOW = 100
 BLOCK = 24
 SHARE_BYTES = 3_000_000  # text whose windows one task compares
+SHARE_STRETCHES = 16_000_000  # text whose stretches one task compares
 CHUNK = 1_500_000
 
 
@@ -46,29 +49,39 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
+def _joined(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and where each text begins and how long it is."""
+    encoded = [t.encode() for t in texts]
+    sizes = np.array([len(e) for e in encoded])
+    return np.frombuffer(b"".join(encoded), np.uint8), np.cumsum(sizes) - sizes, sizes
+
+
+def _by_share(anchors: np.ndarray, shares: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each share with the indices of its anchors."""
+    share = (mix(anchors) % np.uint64(shares)).astype(np.int32)
+    order = np.argsort(share, kind="stable")
+    edges = np.flatnonzero(np.diff(share[order], prepend=-1))
+    for own in np.split(order, edges[1:]) if len(order) else []:
+        yield int(share[own[0]]), own
+
+
 def _dealt(docs: DataFrame, window: int, shares: int) -> DataFrame:
-    """The stretches of text around each anchor, packed by chunk of documents and share of the anchors.
+    """Hashes of the stretches of text around each anchor, packed by chunk of documents and share of the anchors.
 
-    Repeats that a chunk has settled itself come without text, as ``settled`` runs.
+    Repeats that a chunk has settled itself come as ``settled`` runs.
     """
 
     def blocks_of(texts: list[str]) -> np.ndarray:
-        encoded = [t.encode() for t in texts]
-        sizes = np.array([len(e) for e in encoded])
-        raw = np.frombuffer(b"".join(encoded), np.uint8)
-        return byte_windows(raw, BLOCK)[_ranges(np.cumsum(sizes) - sizes, np.maximum(0, sizes - BLOCK + 1))]
+        raw, offsets, sizes = _joined(texts)
+        return byte_windows(raw, BLOCK)[_ranges(offsets, np.maximum(0, sizes - BLOCK + 1))]
 
     common = common_blocks(docs, blocks_of)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        squeeze = zstandard.ZstdCompressor(level=3)
         for batch in batches:
             texts, ids = batch["text"].tolist(), batch["doc_id"].to_numpy(np.int64)
             for piece in chunks(texts, CHUNK):
-                encoded = [t.encode() for t in texts[piece]]
-                sizes = np.array([len(e) for e in encoded])
-                offsets = np.cumsum(sizes) - sizes
-                raw = np.frombuffer(b"".join(encoded), np.uint8)
+                raw, offsets, sizes = _joined(texts[piece])
                 at = _ranges(offsets, np.maximum(0, sizes - window + 1))
                 if not len(at):
                     continue
@@ -94,41 +107,68 @@ def _dealt(docs: DataFrame, window: int, shares: int) -> DataFrame:
                 periodic = np.logical_or.reduceat(again, first)
                 n, begin, anchor = np.diff(np.append(first, len(at))), at[first], anchors[first]
                 doc = np.searchsorted(offsets, begin, side="right") - 1
-                share = (mix(anchor) % np.uint64(shares)).astype(np.int32)
-                order = np.argsort(share, kind="stable")
-                edges = np.flatnonzero(np.diff(share[order], prepend=-1))
-                for runs in np.split(order, edges[1:]) if len(order) else []:
+                stretch = byte_ranges(raw, begin, begin + n + window - 1)
+                columns = (own[doc], anchor, stretch, begin - offsets[doc], n, periodic)
+                for share, runs in _by_share(anchor, shares):
+                    rows.append((share, *(c[runs].astype(k).tobytes() for c, k in zip(columns, kinds, strict=True)), b""))
+                yield pd.DataFrame(rows, columns=["share", "docs", "anchors", "stretches", "starts", "sizes", "periodic", "settled"])
+
+    kinds = ("<i8", "<u8", "<u8", "<i4", "<i4", "?")
+    schema = "share int, docs binary, anchors binary, stretches binary, starts binary, sizes binary, periodic binary, settled binary"
+    return docs.mapInPandas(pack, schema)
+
+
+def _compare_stretches(group: pd.DataFrame) -> pd.DataFrame:
+    """Runs of windows that start earlier too, and ``open`` ones, whose windows have to be compared one by one."""
+    read = lambda name, kind: np.frombuffer(b"".join(group[name]), kind)
+    docs, anchors, stretches = read("docs", "<i8"), read("anchors", "<u8"), read("stretches", "<u8")
+    starts, sizes = read("starts", "<i4"), read("sizes", "<i4")
+    order = np.lexsort((starts, docs, stretches, anchors))
+    new = np.diff(anchors[order], prepend=~anchors[order[:1]]) != 0
+    first = new | (np.diff(stretches[order], prepend=~stretches[order[:1]]) != 0)  # of equal stretches
+    kinds = np.add.reduceat(first.astype(np.int64), np.flatnonzero(new)) if len(order) else first
+    is_open = first & ((kinds[np.cumsum(new) - 1] > 1) | read("periodic", "?")[order])
+    told = ~first | is_open
+    found = with_settled(group, *(x[order[told]] for x in (docs, starts, sizes)))
+    n_settled = len(found) - told.sum()
+    found["anchor"] = np.append(anchors[order[told]].view(np.int64), np.zeros(n_settled, np.int64))
+    found["open"] = np.append(is_open[told], np.zeros(n_settled, bool))
+    return found
+
+
+def _texts_of_stretches(docs: DataFrame, window: int, shares: int) -> DataFrame:
+    """The text of the given stretches of each document, packed by chunk of documents and share of the anchors."""
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        squeeze = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            batch = batch[batch["text"].notna()]
+            texts = batch["text"].tolist()
+            for piece in chunks(texts, CHUNK):
+                raw, offsets, _ = _joined(texts[piece])
+                part, rows = batch.iloc[piece], []
+                starts, n, anchors = (np.concatenate(part[c].tolist()) for c in ("starts", "sizes", "anchors"))
+                doc = np.repeat(np.arange(len(part)), part["starts"].map(len))
+                begin, ids = offsets[doc] + starts, part["doc_id"].to_numpy(np.int64)[doc]
+                anchors = anchors.view(np.uint64)
+                for share, runs in _by_share(anchors, shares):
                     text = raw[_ranges(begin[runs], n[runs] + window - 1)].tobytes()
-                    columns = (own[doc[runs]], anchor[runs], begin[runs] - offsets[doc[runs]], n[runs], periodic[runs])
-                    packed = (c.astype(k).tobytes() for c, k in zip(columns, ("<i8", "<u8", "<i4", "<i4", "?"), strict=True))
-                    rows.append((int(share[runs[0]]), squeeze.compress(text), *packed, b""))
-                yield pd.DataFrame(rows, columns=["share", "stretches", "docs", "anchors", "starts", "sizes", "periodic", "settled"])
+                    columns = zip((ids, anchors, starts, n), ("<i8", "<u8", "<i4", "<i4"), strict=True)
+                    rows.append((share, squeeze.compress(text), *(c[runs].astype(k).tobytes() for c, k in columns)))
+                yield pd.DataFrame(rows, columns=["share", "texts", "docs", "anchors", "starts", "sizes"])
 
-    schema = "share int, stretches binary, docs binary, anchors binary, starts binary, sizes binary, periodic binary, settled binary"
-    return docs.mapInPandas(pack, schema)
+    return docs.mapInPandas(pack, "share int, texts binary, docs binary, anchors binary, starts binary, sizes binary")
 
 
-def _repeats(group: pd.DataFrame, window: int) -> pd.DataFrame:
+def _compare_windows(group: pd.DataFrame, window: int) -> pd.DataFrame:
     """Runs of windows that start earlier too: ``doc_id``, ``start``, ``n_windows``."""
     read = lambda name, kind: np.frombuffer(b"".join(group[name]), kind)
-    docs, anchors, starts, sizes = read("docs", "<i8"), read("anchors", "<u8"), read("starts", "<i4"), read("sizes", "<i4")
+    docs, anchors, starts = read("docs", "<i8"), read("anchors", "<u8"), read("starts", "<i4")
+    sizes = read("sizes", "<i4").astype(np.int64)
     unpack = zstandard.ZstdDecompressor()
-    _, kind, times = np.unique(anchors, return_inverse=True, return_counts=True)
-    keep = (times[kind] > 1) | read("periodic", "?")
-    texts, at = [], 0
-    for packed, own in zip(group["stretches"], group["sizes"], strict=True):
-        if not own:
-            continue
-        own_sizes = np.frombuffer(own, "<i4") + window - 1
-        kept = keep[at : at + len(own_sizes)]
-        raw = np.frombuffer(unpack.decompress(packed), np.uint8)
-        texts.append(raw[np.repeat(kept, own_sizes)])
-        at += len(own_sizes)
-    docs, anchors, starts, sizes = (x[keep] for x in (docs, anchors, starts, sizes.astype(np.int64)))
-    if not len(docs):
-        return with_settled(group, docs, starts, sizes)
+    raw = np.frombuffer(b"".join(unpack.decompress(t) for t in group["texts"]), np.uint8)
     begins = np.cumsum(sizes + window - 1) - (sizes + window - 1)
-    hashes = byte_windows(np.concatenate(texts), window)[_ranges(begins, sizes)]
+    hashes = byte_windows(raw, window)[_ranges(begins, sizes)]
     run = np.repeat(np.arange(len(sizes)), sizes)
     place = _ranges(starts.astype(np.int64), sizes)
     by_place = np.lexsort((starts, docs))  # runs in the order of the corpus
@@ -137,7 +177,7 @@ def _repeats(group: pd.DataFrame, window: int) -> pd.DataFrame:
     rank = rank[run] + place - starts[run]
     gone = np.flatnonzero(rank > earliest(hashes, anchors[run], rank))
     first, n = runs_of(gone, run[gone])
-    return with_settled(group, docs[run[gone[first]]], place[gone[first]], n)
+    return pd.DataFrame({"doc_id": docs[run[gone[first]]], "start": place[gone[first]], "n_windows": n})
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -149,30 +189,45 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW, key: str = "doc
     named = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     usable = named.where(f"doc_id is not null and octet_length(text) >= {window}")
     total = usable.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    dealt = _dealt(usable, window, max(1, total // SHARE_BYTES))
+    dealt = _dealt(usable, window, max(1, total // SHARE_STRETCHES)).groupBy("share")
+    runs = dealt.applyInPandas(_compare_stretches, "doc_id long, start int, n_windows int, anchor long, open boolean")
+    runs = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_windows", "anchor", "open")).alias("runs"))
+    # Both uses below read the same shuffled texts.  A filter instead of the null texts would have them shuffled twice.
+    with_runs = named.join(runs, "doc_id", "left").select(
+        "doc_id", "text", F.filter("runs", lambda r: r["open"]).alias("open"), F.filter("runs", lambda r: ~r["open"]).alias("closed")
+    )
+    undecided = with_runs.select(
+        "doc_id", F.when(F.size("open") > 0, F.col("text")).alias("text"), F.col("open.start").alias("starts"),
+        F.col("open.n_windows").alias("sizes"), F.col("open.anchor").alias("anchors"),
+    )
 
     def repeats(group: pd.DataFrame) -> pd.DataFrame:
-        return _repeats(group, window)
+        return _compare_windows(group, window)
 
-    spans = dealt.groupBy("share").applyInPandas(repeats, "doc_id long, start int, n_windows int")
+    spans = _texts_of_stretches(undecided, window, max(1, total // SHARE_BYTES)).groupBy("share")
+    spans = spans.applyInPandas(repeats, "doc_id long, start int, n_windows int")
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_windows")).alias("spans"))
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
-    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, runs in batches:
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, starts, sizes in batches:
             rows = []
-            for value, own in zip(texts, runs, strict=True):
+            for value, begin, n in zip(texts, starts, sizes, strict=True):
                 raw = np.frombuffer((value or "").encode(), np.uint8)
                 marks = np.zeros(len(raw) + 1, np.int32)
-                for span in own if own is not None else ():
-                    marks[span["start"]] += 1
-                    marks[span["start"] + span["n_windows"] + window - 1] -= 1
+                np.add.at(marks, begin, 1)
+                np.add.at(marks, begin + n + window - 1, -1)
                 gone = np.cumsum(marks[:-1]) > 0
                 n_spans = int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())
                 rows.append((raw[~gone].tobytes(), len(raw), int(gone.sum()), n_spans))
             yield pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    return named.join(spans, "doc_id", "left").select("doc_id", cut("text", "spans").alias("new")).select("doc_id", "new.*")
+    def both(field: str) -> F.Column:
+        none = F.array().cast("array<int>")
+        return F.concat(F.coalesce(F.col(f"closed.{field}"), none), F.coalesce(F.col(f"spans.{field}"), none))
+
+    cut_texts = with_runs.join(spans, "doc_id", "left").select("doc_id", cut("text", both("start"), both("n_windows")).alias("new"))
+    return cut_texts.select("doc_id", "new.*")
 
 
 def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -107,10 +107,15 @@ def chunks(texts: list[str | None], most: int = CHUNK_BYTES) -> Iterator[slice]:
         yield slice(begin, len(texts))
 
 
+def byte_ranges(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of ``raw[start:end]`` for each pair."""
+    return _range_hashes(_BYTE_VALUES[raw], starts, ends)
+
+
 def byte_windows(raw: np.ndarray, size: int) -> np.ndarray:
     """A hash of ``raw[i : i + size]`` for each place; those that reach over the end count as largest."""
     out = np.full(len(raw), np.uint64(2**64 - 1))
     if len(raw) >= size:
         at = np.arange(len(raw) - size + 1)
-        out[: len(at)] = _range_hashes(_BYTE_VALUES[raw], at, at + size)
+        out[: len(at)] = byte_ranges(raw, at, at + size)
     return out
