@@ -1,6 +1,9 @@
 """Record classification on hand-written records (all made up for the test)."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from eventmart.functions import json_values as jv
 from eventmart.operators import staging as st
@@ -79,6 +82,14 @@ def test_values(spark):
     assert staged[1]["user_id"] == "u" * 50
 
 
+def test_generated_methods_are_short_enough_to_compile(spark, capsys):
+    """Java interprets methods of over 8,000 bytes, which makes each record several times as slow."""
+    lines = spark.range(8).select(F.lit("f").alias("file_path"), F.col("id").alias("line_no"), F.to_json(F.struct("id")).alias("line"))
+    st.classify_lines(lines).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) < 8000
+
+
 def test_blank_lines_are_skipped(spark):
     got = _classify(spark, ["", "   ", "\t", GOOD])
     assert list(got) == [4]
