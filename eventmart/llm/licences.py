@@ -142,6 +142,8 @@ class LicenceClassifier:
             .where("found is not null")
             .select("doc_id", "paragraph", "line", "found.*")
             .withColumn("likeness", F.array_max(shares))
+            # Text of unknown words only may get any score.
+            .withColumn("likeness", F.explode(F.when(F.col("likeness") > 0, F.array("likeness"))))
             .select(
                 "doc_id",
                 "paragraph",
