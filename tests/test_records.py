@@ -119,3 +119,14 @@ def test_file_status(spark, content, status, n):
 def test_text_is_one_json_value(spark, text, kind):
     row = jv.with_parsed(spark.createDataFrame([(text,)], "t string"), "t", "v").select("v_kind").first()
     assert row[0] == kind
+
+
+def test_classification_is_compiled(spark, capsys):
+    """Spark interprets functions that take a lambda, and Java generated methods of more than 8,000 bytes of code."""
+    lines = spark.range(1).selectExpr("'f' file_path", "id line_no", "string(id) line")
+    classified = st.classify_lines(lines)
+    classified.explain()
+    assert "lambdafunction" not in capsys.readouterr().out
+    classified.explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
