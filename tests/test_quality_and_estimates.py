@@ -194,3 +194,11 @@ def test_sample_does_not_depend_on_splits(spark, data_dir):
         drawn.append(sorted(map(str, R.sample_staging_rows(spark, d).collect())))
     spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     assert drawn[0] == drawn[1]
+
+
+def test_missing_members_are_noticed(spark):
+    facts = spark.createDataFrame([(1, 7), (2, None)], "user_key long, action_key long")
+    members = lambda name, *keys: spark.createDataFrame([(k,) for k in keys], f"{name} long")
+    assert Q.all_keys_known(facts, members("user_key", 1, 2), members("action_key", 7))
+    assert not Q.all_keys_known(facts, members("user_key", 1, 7), members("action_key", 7))
+    assert not Q.all_keys_known(facts, members("user_key", 1, 2, 7), members("action_key", 1))
